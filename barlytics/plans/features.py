@@ -107,8 +107,13 @@ def _common(df: DataFrame, s: Series, roc_ta: bool) -> DataFrame:
     return win.forward_labels(df, s, HORIZON)
 
 
-def feature_table(clean: DataFrame, profile: str = "full", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """One row per clean bar with bars, returns, the profile's features and labels."""
+def feature_table(
+    clean: DataFrame, profile: str = "full", chunk_rows: int = CHUNK_ROWS, keep_position: bool = False
+) -> DataFrame:
+    """One row per clean bar with bars, returns, the profile's features and labels.
+
+    ``keep_position`` adds ``row_index``, the bar's 0-based position in its series.
+    """
     features = feature_columns(profile)
     df, s = layout(clean.select(*OHLCV), back=HISTORY_ROWS, ahead=HORIZON, chunk_rows=chunk_rows)
     df = _common(df, s, roc_ta=profile == "full")
@@ -136,7 +141,10 @@ def feature_table(clean: DataFrame, profile: str = "full", chunk_rows: int = CHU
         df = recursive_pass(df, ["ema", "macd_basic"], s.part)
     df = own_rows(df)
     out = [*KEY, *BAR, *RETURNS, *features, *LABELS]
-    return df.select(*[F.col(c).cast("int") if c in INT_COLUMNS else F.col(c) for c in out])
+    cols = [F.col(c).cast("int") if c in INT_COLUMNS else F.col(c) for c in out]
+    if keep_position:
+        cols.append(F.col("seq").alias("row_index"))
+    return df.select(*cols)
 
 
 def indicator_table(

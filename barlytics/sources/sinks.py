@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from barlytics.session import checkpoint_dir
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -53,7 +54,7 @@ def upsert(
     ensure_checkpoint_dir(spark)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     merged = new_rows
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = spark.read.parquet(path)
         touched = new_rows.select(partition_by).distinct()
         stored = stored.join(touched, partition_by, "left_semi").select(*new_rows.columns)
