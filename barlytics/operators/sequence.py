@@ -35,7 +35,25 @@ CHUNK_ROWS = 1 << 17
 
 
 def number_rows(df: DataFrame, keys: list[str], order: list[str] | str = "ts", name: str = "seq") -> DataFrame:
-    """Add ``name``: the 0-based position of each row within ``keys`` in ``order`` order.
+    """Add ``name``: the 0-based position of each row within ``keys`` in ``order`` order."""
+    return _numbered(df, keys, order, name)[0]
+
+
+def number_rows_with_longest(
+    df: DataFrame, keys: list[str], order: list[str] | str = "ts", name: str = "seq"
+) -> tuple[DataFrame, int]:
+    """:func:`number_rows` and the length of the longest series.
+
+    The length comes from the small per-bucket count table, so it costs one
+    aggregate over that table, not over the rows.
+    """
+    numbered, offsets = _numbered(df, keys, order, name)
+    longest = offsets.agg(F.max(F.col("_offset") + F.col("_n"))).first()[0]
+    return numbered, int(longest or 0)
+
+
+def _numbered(df: DataFrame, keys: list[str], order: list[str] | str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Numbered rows and the per-bucket count table with offsets.
 
     ``order`` must be unique within a series for the numbering to be
     deterministic; its first column must be a timestamp.
@@ -45,13 +63,14 @@ def number_rows(df: DataFrame, keys: list[str], order: list[str] | str = "ts", n
     rows = df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
     counts = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = counts.select(*keys, "_bucket", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    return (
-        rows.join(offsets, [*keys, "_bucket"])
+    numbered = (
+        rows.join(offsets.drop("_n"), [*keys, "_bucket"])
         .withColumn(name, (F.col("_offset") + F.row_number().over(within) - 1).cast("long"))
         .drop("_bucket", "_offset")
     )
+    return numbered, offsets
 
 
 def segment(

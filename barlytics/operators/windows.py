@@ -30,6 +30,8 @@ class Series:
 
     part: list[str] = field(default_factory=lambda: ["symbol"])
     order: str = "seq"
+    # Whether some series is split over several chunks (running totals then need a carry).
+    multi_chunk: bool = True
 
     def ordered(self) -> WindowSpec:
         return Window.partitionBy(*self.part).orderBy(self.order)

@@ -12,6 +12,7 @@ so no join is needed to apply it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +69,8 @@ class Backtest:
         rows = labelled.select("model", "symbol", "ts", "close", "p_up", "prediction", "future_close", "price_change_pct")
         numbered = number_rows(rows, SERIES)
         sizes = numbered.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n"))
-        self.rows = numbered.join(sizes, SERIES)
+        # Trades, equity, keys and buy-and-hold all read these rows; keep them once.
+        self.rows = numbered.join(sizes, SERIES).persist(StorageLevel.MEMORY_AND_DISK)
         self.decisions = self.rows.filter(F.col("seq") <= F.col("n") - 1 - HORIZON)
 
     def trades(self) -> DataFrame:
@@ -215,7 +217,7 @@ def buy_and_hold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary(bt: Backtest) -> DataFrame:
-    trades = bt.trades()
+    trades = bt.trades().persist(StorageLevel.MEMORY_AND_DISK)
     st = stats(bt.keys(), trades)
     dd = with_drawdown(bt.equity(trades)).groupBy(*KEYS).agg(F.min("drawdown").alias("max_drawdown"))
     bh = buy_hold(bt.rows)
