@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barlytics.functions import utc_day, utc_hour
 from barlytics.sources import bars as B
 from barlytics.sources import signals as S
+from barlytics.sources import sinks
 from barlytics.sources import ticks as K
 from barlytics.sources.tables import raw_bars, raw_signals, raw_ticks
 
@@ -96,3 +97,27 @@ def tick_bars_hourly(spark: SparkSession, root: str) -> DataFrame:
 def tick_bars_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily OHLCV bars from clean prints."""
     return roll_up_ticks(clean_tick_table(spark, root), utc_day)
+
+
+def write_clean_bars(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Upsert the clean bars into the table at ``path``, partitioned by bar month.
+
+    A later valid delivery replaces the stored bar; a rerun writes the same rows.
+    """
+    bars = clean_bar_table(spark, root).withColumn("bar_month", F.date_format("ts", "yyyy-MM"))
+    return sinks.upsert(spark, bars, path, ["symbol", "ts"], ["ingested_at"], "bar_month")
+
+
+def write_clean_ticks(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Upsert the clean prints by ``tick_id`` into the table at ``path``, partitioned by trade date.
+
+    Prints are keyed by id, so a restarted or repeated run neither loses nor repeats one.
+    """
+    ticks = clean_tick_table(spark, root).withColumn("trade_date", F.date_format(utc_day("ts"), "yyyy-MM-dd"))
+    return sinks.upsert(spark, ticks, path, ["tick_id"], ["received_at"], "trade_date")
+
+
+def write_clean_signals(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Upsert the clean signals by (model, symbol, ts), partitioned by bar month."""
+    sig = clean_signal_table(spark, root).withColumn("bar_month", F.date_format("ts", "yyyy-MM"))
+    return sinks.upsert(spark, sig, path, ["model", "symbol", "ts"], ["issued_at", "signal_id"], "bar_month")

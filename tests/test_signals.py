@@ -134,3 +134,18 @@ def test_classification_report_rows(spark, sf001):
     inc = rep[rep.label == "Increase"].set_index("model")
     assert ((inc.precision - cm.precision).abs() < 1e-12).all()
     assert_frames_match(inc[["recall"]].reset_index(), cm[["recall"]].reset_index(), ["model"])
+
+
+def test_change_quartiles_approx_ranks(spark, sf001):
+    import numpy as np
+
+    approx_q = S.change_quartiles_approx(spark, sf001).toPandas()
+    labelled = S.scored_signals(spark, sf001).filter("target IS NOT NULL").toPandas()
+    for _, r in approx_q.iterrows():
+        v = np.sort(labelled[(labelled.model == r.model) & (labelled.symbol == r.symbol) & (labelled.target == r.target)].price_change_pct.to_numpy())
+        assert len(v) == r.rows
+        slack = max(1, 0.01 * r.rows)
+        for p, got in [(0.25, r.q25), (0.5, r["median"]), (0.75, r.q75)]:
+            ranks = np.flatnonzero(v == got)
+            assert len(ranks) > 0
+            assert np.min(np.abs(ranks - p * (r.rows - 1))) <= slack

@@ -114,3 +114,11 @@ def test_worked_example(spark):
     assert s.buy_hold_return == pytest.approx(-1.0)
     assert s.win_rate == pytest.approx(100 / 3)
     assert s.max_drawdown == pytest.approx(-9.756727, abs=1e-6)
+
+
+def test_buy_and_hold_matches_sql(spark, sf001):
+    from conftest import check_against_sql
+
+    from barlytics.plans.signals_sql import BUY_AND_HOLD_SQL
+
+    check_against_sql(T.buy_and_hold(spark, sf001), BUY_AND_HOLD_SQL, sf001, ["model", "symbol"], rtol=1e-10, atol=1e-10)
