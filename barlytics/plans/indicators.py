@@ -23,10 +23,11 @@ from barlytics.plans.features import (
     with_obv,
 )
 from barlytics.plans.ingest import clean_bar_table
+from barlytics.sources.bars import OHLCV
 
 
 def _bars(spark: SparkSession, root: str) -> DataFrame:
-    return clean_bar_table(spark, root)
+    return clean_bar_table(spark, root, OHLCV)
 
 
 def bar_returns(spark: SparkSession, root: str) -> DataFrame:

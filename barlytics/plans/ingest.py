@@ -19,8 +19,9 @@ from barlytics.sources.tables import raw_bars, raw_signals, raw_ticks
 TICK_BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume", "trades"]
 
 
-def clean_bar_table(spark: SparkSession, root: str) -> DataFrame:
-    return B.clean_bars(raw_bars(spark, root))
+def clean_bar_table(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Clean bars; ``columns`` narrows the kept bar columns and the scan."""
+    return B.clean_bars(raw_bars(spark, root), columns)
 
 
 def clean_signal_table(spark: SparkSession, root: str) -> DataFrame:

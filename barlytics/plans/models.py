@@ -23,6 +23,7 @@ from barlytics.operators import metrics as mt
 from barlytics.operators import splits as sp
 from barlytics.plans.features import FULL_FEATURES, feature_table
 from barlytics.plans.ingest import clean_bar_table
+from barlytics.sources.bars import OHLCV
 from barlytics.plans.signals import predicted
 
 SEED = 42
@@ -73,7 +74,7 @@ DEFAULT_CANDIDATES = ["random_forest", "gradient_boosting", "logistic_regression
 
 def clean_rows(spark: SparkSession, root: str) -> DataFrame:
     """Full-profile feature rows with a label and no missing feature, with their position."""
-    ft = feature_table(clean_bar_table(spark, root), "full", keep_position=True)
+    ft = feature_table(clean_bar_table(spark, root, OHLCV), "full", keep_position=True)
     return sp.complete_rows(ft, FEATURES)
 
 

@@ -16,6 +16,7 @@ from barlytics.operators import metrics as mt
 from barlytics.operators.windows import forward_labels
 from barlytics.plans.features import HORIZON, indicator_table
 from barlytics.plans.ingest import clean_bar_table, clean_signal_table
+from barlytics.sources.bars import OHLCV
 
 # Tie order for choosing a model: first in this list, then other names ascending.
 MODEL_ORDER = ["random_forest", "gradient_boosting", "logistic_regression"]
@@ -59,7 +60,7 @@ def score(signals: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def scored_signals(spark: SparkSession, root: str) -> DataFrame:
-    bars = clean_bar_table(spark, root)
+    bars = clean_bar_table(spark, root, OHLCV)
     return score(clean_signal_table(spark, root), labelled_bars(bars))
 
 

@@ -38,23 +38,28 @@ def _normalized(raw: DataFrame) -> DataFrame:
     return raw.withColumn("symbol", normalize_symbol("symbol"))
 
 
-def clean_bars(raw: DataFrame) -> DataFrame:
+def clean_bars(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest valid delivery per (symbol, ts).
 
+    ``columns`` limits the kept bar columns (default: all); a narrower set
+    narrows the Parquet scan, as the chosen delivery's values travel in one
+    struct that column pruning cannot see into.
+
     Validity is judged per delivery before de-duplication, so an invalid later
     delivery never hides an earlier valid one. ``max_by`` is a partial
     aggregate: repeats and revisions collapse map-side before the shuffle, and
     a hot symbol does not concentrate in one reducer because the key is
     (symbol, ts).
     """
+    keep = [c for c in CLEAN_BAR_COLUMNS[2:] if columns is None or c in columns]
     valid = _normalized(raw).filter(bar_violation().isNull())
-    payload = F.struct(*[F.col(c) for c in CLEAN_BAR_COLUMNS[2:]])
+    payload = F.struct(*[F.col(c) for c in keep])
     # Ties on ingested_at are exact repeats; the extra fields make the choice deterministic.
     rank = F.struct("ingested_at", "close", "high", "low", "open", "volume")
     return (
         valid.groupBy("symbol", "ts")
         .agg(F.max_by(payload, rank).alias("b"))
-        .select("symbol", "ts", *[F.col(f"b.{c}").alias(c) for c in CLEAN_BAR_COLUMNS[2:]])
+        .select("symbol", "ts", *[F.col(f"b.{c}").alias(c) for c in keep])
     )
 
 
