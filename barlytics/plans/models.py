@@ -10,6 +10,7 @@ L2 logistic regression.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Model
@@ -196,26 +197,35 @@ def top_features(spark: SparkSession, root: str, names: list[str] | None = None)
     return out
 
 
-def walk_forward(rows: DataFrame, name: str = "random_forest", every: int = 30, purge: int = 0) -> DataFrame:
+def walk_forward(
+    rows: DataFrame, name: str = "random_forest", every: int = 30, purge: int = 0, parallel: int = 4
+) -> DataFrame:
     """Refit scaler and classifier per expanding fold; score each fold's decision rows.
 
-    Folds run one after another, each a distributed fit; their number is the
-    longest series' test span divided by ``every``, independent of the number
-    of symbols.
+    Fold ``k`` trains on each symbol's positions up to ``t0 + every*k - 1``
+    (less ``purge``), pooled over symbols, and scores fold ``k``'s decision
+    rows. Folds are independent fits, so up to ``parallel`` of them run at
+    once as concurrent Spark jobs; their number is the longest test span
+    divided by ``every``, independent of the number of symbols.
     """
     folds = sp.walk_forward_folds(rows, every=every).persist()
     numbered = sp.positions(rows)
     k_max = folds.agg(F.max("fold")).first()[0]
-    out = None
     if k_max is None:
         return None
-    for k in range(int(k_max) + 1):
+
+    def fold(k: int) -> DataFrame:
         limit = F.col("t0") + F.lit(every * k) - 1 - F.lit(purge)
         train = numbered.filter(F.col("position") <= limit)
         test_keys = folds.filter(F.col("fold") == k).select("symbol", "ts", "fold")
         test = rows.join(test_keys, ["symbol", "ts"])
-        sc = fit_and_score(train, test, CANDIDATES[name])[1].join(test_keys, ["symbol", "ts"])
-        out = sc if out is None else out.unionByName(sc)
+        return fit_and_score(train, test, CANDIDATES[name])[1].join(test_keys, ["symbol", "ts"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        parts = list(pool.map(fold, range(int(k_max) + 1)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out.select("model", "symbol", "ts", "fold", "p_up", "prediction", "confidence", "target")
 
 
