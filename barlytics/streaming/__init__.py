@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over the tick and signal feeds."""

@@ -65,3 +65,13 @@ def test_walk_forward_folds_never_train_on_their_rows(spark, sf001):
     assert (f.train_end_ts < f.ts).all()
     first = f.groupby("symbol").position.min()
     assert ((f.position - f.symbol.map(first)) // 30 == f.fold).all()
+
+
+def test_walk_forward_scores_every_decision_row_once(spark):
+    rows = synthetic(spark, 1200, True, 21).persist()
+    folds = sp.walk_forward_folds(rows, every=30).toPandas()
+    scores = M.walk_forward(rows, "logistic_regression", every=30, parallel=3).toPandas()
+    assert len(scores) == len(folds)
+    merged = scores.merge(folds[["symbol", "ts", "fold"]], on=["symbol", "ts"], suffixes=("", "_f"))
+    assert len(merged) == len(folds) and (merged.fold == merged.fold_f).all()
+    assert ((scores.p_up >= 0) & (scores.p_up <= 1)).all()
