@@ -2,8 +2,11 @@
 
 Every (model, symbol) series of labelled score rows is traded under every
 strategy of the grid, each with its own capital. Trade selection and the
-compounding ledger run in one grouped pass per series; equity curves,
-drawdowns and summaries are window and aggregate steps over the results.
+compounding ledger run in one grouped pass per series when the series fits in
+one chunk; longer series are cut into chunks that are walked in parallel and
+stitched through a small per-chunk state table, so no task holds a whole long
+series. Equity curves, drawdowns and summaries are window and aggregate steps
+over the results.
 
 The grid is a small settings table. It is fetched once, its size checked
 against :data:`MAX_STRATEGIES`, and attached to the plan as a literal array,
@@ -18,8 +21,18 @@ from pyspark.sql import functions as F
 
 from barlytics.functions import div
 from barlytics.operators import metrics as mt
-from barlytics.operators.sequence import number_rows
-from barlytics.operators.trades import HORIZON, TRADE_SCHEMA, ledger_for_series
+from barlytics.operators.sequence import CHUNK_ROWS, number_rows, segment
+from barlytics.operators.trades import (
+    HORIZON,
+    MICROS_PER_DAY,
+    STATE_SCHEMA,
+    TRADE_SCHEMA,
+    TRANSITION_SCHEMA,
+    chunk_ledger,
+    chunk_transitions,
+    ledger_for_series,
+    stitch_chunks,
+)
 from barlytics.plans.signals import scored_signals
 from barlytics.sources.tables import strategy_grid
 
@@ -64,8 +77,9 @@ def with_grid(df: DataFrame, strats: list[dict]) -> DataFrame:
 class Backtest:
     """The tables of one backtest run: series positions, trades and equity."""
 
-    def __init__(self, labelled: DataFrame, strats: list[dict]):
+    def __init__(self, labelled: DataFrame, strats: list[dict], chunk_rows: int = CHUNK_ROWS):
         self.strats = strats
+        self.chunk_rows = chunk_rows
         rows = labelled.select("model", "symbol", "ts", "close", "p_up", "prediction", "future_close", "price_change_pct")
         numbered = number_rows(rows, SERIES)
         sizes = numbered.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n"))
@@ -74,15 +88,61 @@ class Backtest:
         self.decisions = self.rows.filter(F.col("seq") <= F.col("n") - 1 - HORIZON)
 
     def trades(self) -> DataFrame:
-        strats = self.strats
-        names = TRADE_SCHEMA.fieldNames()
+        """Every trade of every series and strategy, with its ledger columns."""
+        src = self.rows.withColumn("ts_us", F.unix_micros("ts"))
+        longest = self.rows.agg(F.max("n")).first()[0] or 0
+        if longest <= self.chunk_rows:
+            return self._whole_series(src)
+        short = self._whole_series(src.filter(F.col("n") <= self.chunk_rows))
+        return short.unionByName(self._chunked_series(src.filter(F.col("n") > self.chunk_rows)))
+
+    def _whole_series(self, src: DataFrame) -> DataFrame:
+        strats, names = self.strats, TRADE_SCHEMA.fieldNames()
 
         def run(pdf):
             return ledger_for_series(pdf, strats)[names]
 
-        src = self.rows.withColumn("ts_us", F.unix_micros("ts")).drop("n")
         return src.groupBy(*SERIES).applyInPandas(run, schema=TRADE_SCHEMA)
 
+    def span(self, src: DataFrame) -> int:
+        """Most positions one trade can cover in ``src``.
+
+        A trade held ``h`` days ends by the first row at least ``h`` days after
+        entry, so it covers at most the rows of ``h + 1`` calendar days (and at
+        least the seven rows of a final liquidation). The bound comes from
+        per-day row counts, whose size is set by the calendar, not the data.
+        """
+        longest_hold = max(int(s["hold_days"]) for s in self.strats)
+        day = F.floor(F.col("ts_us") / F.lit(MICROS_PER_DAY))
+        per_day = src.groupBy(*SERIES, day.alias("_day")).agg(F.count(F.lit(1)).alias("_k"))
+        w = Window.partitionBy(*SERIES).orderBy("_day").rangeBetween(0, longest_hold)
+        most = per_day.select(F.sum("_k").over(w).alias("_w")).agg(F.max("_w")).first()[0]
+        return max(int(most or 0), HORIZON) + 1
+
+    def _chunked_series(self, src: DataFrame) -> DataFrame:
+        strats, names = self.strats, TRADE_SCHEMA.fieldNames()
+        span = self.span(src)
+        size = max(self.chunk_rows, span)
+        parts = segment(src, back=span, ahead=span, chunk_rows=size)
+        capital = {s["strategy_id"]: float(s["initial_capital"]) for s in strats}
+
+        def transitions(pdf):
+            return chunk_transitions(pdf, strats, size, span)[TRANSITION_SCHEMA.fieldNames()]
+
+        def stitch(pdf):
+            return stitch_chunks(pdf, capital[pdf["strategy_id"].iloc[0]])[STATE_SCHEMA.fieldNames()]
+
+        def ledger(rows, states):
+            return chunk_ledger(rows, states, strats, size)[names]
+
+        table = parts.groupBy(*SERIES, "chunk").applyInPandas(transitions, schema=TRANSITION_SCHEMA)
+        states = table.groupBy(*KEYS).applyInPandas(stitch, schema=STATE_SCHEMA)
+        return (
+            parts.groupBy(*SERIES, "chunk")
+            .cogroup(states.groupBy(*SERIES, "chunk"))
+            .applyInPandas(ledger, schema=TRADE_SCHEMA)
+        )
+
     def keys(self) -> DataFrame:
         """(model, symbol, strategy) for every series with a decision row."""
         pairs = self.decisions.select(*SERIES).distinct()

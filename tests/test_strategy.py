@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from barlytics.plans import strategy as T
 from barlytics.plans.signals import scored_signals
 from barlytics.sources.tables import strategy_grid
@@ -109,6 +111,13 @@ def test_worked_example(spark):
     eq = bt.equity().orderBy("seq").toPandas().portfolio_value.to_numpy()
     np.testing.assert_allclose(eq[:7], 9990.5, rtol=1e-12)
     np.testing.assert_allclose(eq[[7, 8, 15, 16]], [10929.110450, 10918.727795, 9872.165523, 9862.786966], rtol=1e-9)
+    # The same series cut into chunks of 9 rows (the span bound) gives the same ledger.
+    chunked = T.Backtest(df, default, chunk_rows=4)
+    assert chunked.span(chunked.rows.withColumn("ts_us", F.unix_micros("ts"))) == 9
+    c = chunked.trades().orderBy("trade_no").toPandas()
+    assert list(c.entry_row) == [0, 8, 16] and list(c.exit_row) == [7, 15, 23]
+    assert list(c.exit_reason) == list(t.exit_reason)
+    np.testing.assert_allclose(c.capital_after, t.capital_after, rtol=1e-12)
     s = T.summary(bt).first()
     assert s.total_return == pytest.approx(-1.465822, abs=1e-6)
     assert s.buy_hold_return == pytest.approx(-1.0)
@@ -122,3 +131,23 @@ def test_buy_and_hold_matches_sql(spark, sf001):
     from barlytics.plans.signals_sql import BUY_AND_HOLD_SQL
 
     check_against_sql(T.buy_and_hold(spark, sf001), BUY_AND_HOLD_SQL, sf001, ["model", "symbol"], rtol=1e-10, atol=1e-10)
+
+
+@pytest.mark.parametrize("chunk_rows", [16, 45])
+def test_chunked_series_match_whole_series(spark, odd, chunk_rows):
+    """Series walked in chunks and stitched give the same ledger as one pass per series."""
+    labelled = scored_signals(spark, odd).filter("target IS NOT NULL")
+    strats = T.strategies(strategy_grid(spark, odd))
+    whole = T.Backtest(labelled, strats).trades().toPandas()
+    chunked = T.Backtest(labelled, strats, chunk_rows=chunk_rows).trades().toPandas()
+    keys = ["model", "symbol", "strategy_id", "trade_no"]
+    whole = whole.sort_values(keys).reset_index(drop=True)
+    chunked = chunked.sort_values(keys).reset_index(drop=True)
+    assert len(whole) == len(chunked) > 0
+    # Some trades must straddle a chunk boundary for the stitch to be exercised.
+    assert ((whole.entry_row // chunk_rows) != (whole.exit_row // chunk_rows)).any()
+    for col in whole.columns:
+        if whole[col].dtype.kind == "f":
+            np.testing.assert_allclose(chunked[col], whole[col], rtol=1e-9, atol=1e-9, err_msg=col)
+        else:
+            assert (chunked[col].astype(str) == whole[col].astype(str)).all(), col
