@@ -82,16 +82,37 @@ class Backtest:
         self.chunk_rows = chunk_rows
         rows = labelled.select("model", "symbol", "ts", "close", "p_up", "prediction", "future_close", "price_change_pct")
         numbered = number_rows(rows, SERIES)
-        sizes = numbered.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n"))
+        self.sizes = numbered.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n"))
         # Trades, equity, keys and buy-and-hold all read these rows; keep them once.
-        self.rows = numbered.join(sizes, SERIES).persist(StorageLevel.MEMORY_AND_DISK)
+        self.rows = numbered.join(self.sizes, SERIES).persist(StorageLevel.MEMORY_AND_DISK)
         self.decisions = self.rows.filter(F.col("seq") <= F.col("n") - 1 - HORIZON)
+        self._longest: int | None = None
+
+    def longest(self) -> int:
+        """Rows in the longest series (one aggregate over the kept rows, remembered)."""
+        if self._longest is None:
+            self._longest = int(self.rows.agg(F.max("n")).first()[0] or 0)
+        return self._longest
+
+    def spans_chunks(self) -> bool:
+        """Whether some series is longer than one chunk, so running values need a carry."""
+        return self.longest() > self.chunk_rows
+
+    def chunk_table(self) -> DataFrame:
+        """(model, symbol, strategy, chunk) for every chunk holding decision rows.
+
+        Built from the per-series sizes, so it costs no pass over the rows.
+        """
+        last_chunk = F.floor((F.col("n") - 1 - HORIZON) / F.lit(self.chunk_rows)).cast("long")
+        chunks = self.sizes.filter(F.col("n") > HORIZON).select(
+            *SERIES, F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_chunk")
+        )
+        return with_grid(chunks, self.strats).select(*KEYS, "_chunk")
 
     def trades(self) -> DataFrame:
         """Every trade of every series and strategy, with its ledger columns."""
         src = self.rows.withColumn("ts_us", F.unix_micros("ts"))
-        longest = self.rows.agg(F.max("n")).first()[0] or 0
-        if longest <= self.chunk_rows:
+        if not self.spans_chunks():
             return self._whole_series(src)
         short = self._whole_series(src.filter(F.col("n") <= self.chunk_rows))
         return short.unionByName(self._chunked_series(src.filter(F.col("n") > self.chunk_rows)))
@@ -167,21 +188,50 @@ class Backtest:
                 F.col("capital_after").alias("capital"),
             ).alias("ev"),
         )
-        events = opened.unionByName(closed)
-        w = Window.partitionBy(*KEYS).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-        state = F.last("ev", ignorenulls=True).over(w)
+        events = opened.unionByName(closed).withColumn("_chunk", self._chunk_of("seq"))
+        part = [*KEYS, "_chunk"]
+        w = Window.partitionBy(*part).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+        rows = (
+            dec.withColumn("_chunk", self._chunk_of("seq"))
+            .join(events, [*part, "seq"], "left")
+            .withColumn("_state", F.last("ev", ignorenulls=True).over(w))
+        )
+        if self.spans_chunks():
+            # The state entering a chunk is the last event of the chunks before it.
+            last_event = events.groupBy(*part).agg(F.max_by("ev", "seq").alias("_chunk_ev"))
+            earlier = Window.partitionBy(*KEYS).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+            carry = self.chunk_table().join(last_event, part, "left").select(
+                *part, F.last("_chunk_ev", ignorenulls=True).over(earlier).alias("_carry")
+            )
+            rows = rows.join(carry, part, "left").withColumn("_state", F.coalesce("_state", "_carry"))
         value = (
             F.when(F.col("_state").isNull(), F.col("initial_capital"))
             .when(F.col("_state.open"), F.col("_state.cash") + F.col("_state.units") * F.col("close"))
             .otherwise(F.col("_state.capital"))
         )
-        return (
-            dec.join(events, [*KEYS, "seq"], "left")
-            .withColumn("_state", state)
-            .withColumn("portfolio_value", value)
-            .select(*KEYS, "ts", "seq", "initial_capital", "portfolio_value")
+        return rows.withColumn("portfolio_value", value).select(
+            *KEYS, "ts", "seq", "_chunk", "initial_capital", "portfolio_value"
         )
 
+    def _chunk_of(self, seq: str) -> Column:
+        return F.floor(F.col(seq) / F.lit(self.chunk_rows)).cast("long")
+
+    def with_drawdown(self, eq: DataFrame) -> DataFrame:
+        """Running peak of the account value and the percent decline from it.
+
+        The peak runs within (key, chunk); when series span chunks, the peak of
+        all earlier chunks comes from a per-chunk maximum table.
+        """
+        part = [*KEYS, "_chunk"]
+        w = Window.partitionBy(*part).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+        eq = eq.withColumn("peak", F.max("portfolio_value").over(w))
+        if self.spans_chunks():
+            top = eq.groupBy(*part).agg(F.max("portfolio_value").alias("_top"))
+            earlier = Window.partitionBy(*KEYS).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+            carry = top.select(*part, F.max("_top").over(earlier).alias("_carry"))
+            eq = eq.join(carry, part, "left").withColumn("peak", F.greatest("peak", "_carry")).drop("_carry")
+        return eq.withColumn("drawdown", 100 * div(F.col("portfolio_value") - F.col("peak"), F.col("peak")))
+
 
 def _backtest(spark: SparkSession, root: str) -> Backtest:
     labelled = scored_signals(spark, root).filter(F.col("target").isNotNull())
@@ -218,15 +268,9 @@ def cumulative_return(spark: SparkSession, root: str) -> DataFrame:
     return eq.select(*KEYS, "ts", (100 * (F.col("portfolio_value") / F.col("initial_capital") - 1)).alias("cumulative_return"))
 
 
-def with_drawdown(eq: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*KEYS).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    return eq.withColumn("peak", F.max("portfolio_value").over(w)).withColumn(
-        "drawdown", 100 * div(F.col("portfolio_value") - F.col("peak"), F.col("peak"))
-    )
-
-
 def drawdown(spark: SparkSession, root: str) -> DataFrame:
-    return with_drawdown(_backtest(spark, root).equity()).select(*KEYS, "ts", "peak", "drawdown")
+    bt = _backtest(spark, root)
+    return bt.with_drawdown(bt.equity()).select(*KEYS, "ts", "peak", "drawdown")
 
 
 def stats(keys: DataFrame, trades: DataFrame) -> DataFrame:
@@ -279,7 +323,7 @@ def buy_and_hold(spark: SparkSession, root: str) -> DataFrame:
 def summary(bt: Backtest) -> DataFrame:
     trades = bt.trades().persist(StorageLevel.MEMORY_AND_DISK)
     st = stats(bt.keys(), trades)
-    dd = with_drawdown(bt.equity(trades)).groupBy(*KEYS).agg(F.min("drawdown").alias("max_drawdown"))
+    dd = bt.with_drawdown(bt.equity(trades)).groupBy(*KEYS).agg(F.min("drawdown").alias("max_drawdown"))
     bh = buy_hold(bt.rows)
     j = st.join(bh, SERIES, "left").join(dd, KEYS, "left")
     total_return = 100 * (F.col("final_capital") / F.col("initial_capital") - 1)

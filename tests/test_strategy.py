@@ -138,8 +138,9 @@ def test_chunked_series_match_whole_series(spark, odd, chunk_rows):
     """Series walked in chunks and stitched give the same ledger as one pass per series."""
     labelled = scored_signals(spark, odd).filter("target IS NOT NULL")
     strats = T.strategies(strategy_grid(spark, odd))
-    whole = T.Backtest(labelled, strats).trades().toPandas()
-    chunked = T.Backtest(labelled, strats, chunk_rows=chunk_rows).trades().toPandas()
+    whole_bt, chunked_bt = T.Backtest(labelled, strats), T.Backtest(labelled, strats, chunk_rows=chunk_rows)
+    assert chunked_bt.spans_chunks() and not whole_bt.spans_chunks()
+    whole, chunked = whole_bt.trades().toPandas(), chunked_bt.trades().toPandas()
     keys = ["model", "symbol", "strategy_id", "trade_no"]
     whole = whole.sort_values(keys).reset_index(drop=True)
     chunked = chunked.sort_values(keys).reset_index(drop=True)
@@ -151,3 +152,10 @@ def test_chunked_series_match_whole_series(spark, odd, chunk_rows):
             np.testing.assert_allclose(chunked[col], whole[col], rtol=1e-9, atol=1e-9, err_msg=col)
         else:
             assert (chunked[col].astype(str) == whole[col].astype(str)).all(), col
+    # Equity, peaks and drawdowns carried across chunks match the unchunked windows.
+    cols = ["model", "symbol", "strategy_id", "seq", "portfolio_value", "peak", "drawdown"]
+    a = whole_bt.with_drawdown(whole_bt.equity()).select(*cols).toPandas().sort_values(cols[:4]).reset_index(drop=True)
+    b = chunked_bt.with_drawdown(chunked_bt.equity()).select(*cols).toPandas().sort_values(cols[:4]).reset_index(drop=True)
+    assert len(a) == len(b) > 0
+    for col in ["seq", "portfolio_value", "peak", "drawdown"]:
+        np.testing.assert_allclose(b[col], a[col], rtol=1e-9, atol=1e-9, err_msg=col)
