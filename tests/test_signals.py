@@ -85,15 +85,18 @@ def test_analog_worked_example(spark):
     assert r.q25_change == pytest.approx(1.75) and r.q75_change == pytest.approx(5.5)
 
 
-def test_analog_band_edges_are_exact(spark):
+@pytest.mark.parametrize("max_window_values", [an.MAX_WINDOW_VALUES, 0])
+def test_analog_band_edges_are_exact(spark, max_window_values):
     # Made-up confidences on a 0.001 grid, many exactly 0.1 apart in decimal.
+    # With a limit of 0 the totals come from the global-sort path.
     import numpy as np
 
     rng = np.random.default_rng(7)
     conf = np.round(rng.uniform(0.5, 1.0, 400), 3)
     rows = [("m", "X", 1, float(c), float(v)) for c, v in zip(conf, rng.normal(0, 3, 400))]
     df = spark.createDataFrame(rows, "model string, symbol string, prediction int, confidence double, price_change_pct double")
-    got = an.analog_totals(df, ["model", "symbol", "prediction"]).toPandas().set_index("confidence")
+    got = an.analog_totals(df, ["model", "symbol", "prediction"], max_window_values=max_window_values)
+    got = got.toPandas().set_index("confidence")
     for c in np.unique(conf):
         member = np.abs(conf - c) <= 0.10
         assert got.loc[c, "analogs"] == member.sum()
@@ -149,3 +152,17 @@ def test_change_quartiles_approx_ranks(spark, sf001):
             ranks = np.flatnonzero(v == got)
             assert len(ranks) > 0
             assert np.min(np.abs(ranks - p * (r.rows - 1))) <= slack
+
+
+def test_analog_paths_agree_on_signals(spark, sf001):
+    """The single-sort window path and the global-sort path give the same totals."""
+    import numpy as np
+
+    labelled = S.scored_signals(spark, sf001).filter("target IS NOT NULL")
+    group = ["model", "symbol", "prediction"]
+    a = an.analog_totals(labelled, group).toPandas().sort_values([*group, "confidence"]).reset_index(drop=True)
+    b = an.analog_totals(labelled, group, max_window_values=0).toPandas()
+    b = b.sort_values([*group, "confidence"]).reset_index(drop=True)
+    assert len(a) == len(b) > 0
+    assert (a.analogs.to_numpy() == b.analogs.to_numpy()).all()
+    np.testing.assert_allclose(b.analog_sum, a.analog_sum, rtol=1e-9, atol=1e-9)
