@@ -8,6 +8,7 @@ which has no outcome yet, is the forecast probe.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -237,6 +238,8 @@ def analog_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast(probes: DataFrame, labelled: DataFrame) -> DataFrame:
     """Direction, probabilities, expected change and price range per probe."""
+    # Both distributions read the labelled rows; keep them once.
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     stats = analog_probe_stats(probes, labelled)
     fb = fallback_stats(labelled).withColumnRenamed("target", "prediction")
     fb = fb.select("model", "symbol", "prediction", *[F.col(c).alias(f"fb_{c}") for c in fb.columns if c.endswith("_change")])
