@@ -101,10 +101,12 @@ class Backtest:
     def chunk_table(self) -> DataFrame:
         """(model, symbol, strategy, chunk) for every chunk holding decision rows.
 
-        Built from the per-series sizes, so it costs no pass over the rows.
+        Built from the per-series sizes kept with the rows (a partial
+        aggregate, one row per series and task before the shuffle).
         """
+        sizes = self.rows.groupBy(*SERIES).agg(F.max("n").alias("n"))
         last_chunk = F.floor((F.col("n") - 1 - HORIZON) / F.lit(self.chunk_rows)).cast("long")
-        chunks = self.sizes.filter(F.col("n") > HORIZON).select(
+        chunks = sizes.filter(F.col("n") > HORIZON).select(
             *SERIES, F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_chunk")
         )
         return with_grid(chunks, self.strats).select(*KEYS, "_chunk")
