@@ -53,3 +53,17 @@ def test_matches_numpy_linear(values):
     for g, part in pdf.dropna().groupby("g"):
         expected = np.quantile(part.v.to_numpy(), PROBS, method="linear")
         np.testing.assert_allclose(got.loc[g, NAMES].to_numpy(dtype=float), expected, rtol=1e-12, atol=1e-12)
+
+
+def test_distribution_paths_agree(spark, sf001):
+    """Quartiles of the fallback groups agree between the percentile and narrowing paths."""
+    from barlytics.operators.analogs import distribution
+    from barlytics.plans.signals import scored_signals
+
+    labelled = scored_signals(spark, sf001).filter("target IS NOT NULL")
+    by = ["model", "symbol", "target"]
+    a = distribution(labelled, by).toPandas().sort_values(by).reset_index(drop=True)
+    b = distribution(labelled, by, small=40).toPandas().sort_values(by).reset_index(drop=True)
+    assert len(a) == len(b) > 0 and (a.rows > 40).any()
+    for col in ["rows", "mean_change", "std_change", "median_change", "q25_change", "q75_change"]:
+        np.testing.assert_allclose(b[col], a[col], rtol=1e-12, atol=1e-12, err_msg=col)
