@@ -159,3 +159,42 @@ def test_chunked_series_match_whole_series(spark, odd, chunk_rows):
     assert len(a) == len(b) > 0
     for col in ["seq", "portfolio_value", "peak", "drawdown"]:
         np.testing.assert_allclose(b[col], a[col], rtol=1e-9, atol=1e-9, err_msg=col)
+
+
+def test_chunked_intraday_series(spark):
+    """Several bars a day make a trade span many rows; chunks must still stitch exactly."""
+    # Made-up series: 400 bars, three a day at varying hours, random walk close and signals.
+    rng = np.random.default_rng(11)
+    start = pd.Timestamp("2024-01-01")
+    ts = [start + pd.Timedelta(days=i // 3, hours=int(h)) for i, h in zip(range(400), rng.integers(0, 24, 400))]
+    ts = sorted(set(ts))
+    close = 100 * np.exp(np.cumsum(rng.normal(0, 0.01, len(ts))))
+    p_up = rng.uniform(0.3, 0.9, len(ts))
+    rows = [
+        ("m", "X", t.to_pydatetime(), float(c), float(p), int(p > 0.5), None, None, 1)
+        for t, c, p in zip(ts, close, p_up)
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "model string, symbol string, ts timestamp, close double, p_up double, prediction int,"
+        " future_close double, price_change_pct double, target int",
+    )
+    strats = [
+        {"strategy_id": f"h{h}", "initial_capital": 1000.0, "position_size": 0.9,
+         "confidence_threshold": t, "trading_fee": 0.002, "hold_days": h}
+        for h, t in [(0, 0.5), (1, 0.6), (3, 0.55), (5, 0.7)]
+    ]
+    whole = T.Backtest(df, strats).trades().toPandas()
+    chunked_bt = T.Backtest(df, strats, chunk_rows=5)
+    span = chunked_bt.span(chunked_bt.rows.withColumn("ts_us", F.unix_micros("ts")))
+    assert span > 8
+    chunked = chunked_bt.trades().toPandas()
+    keys = ["strategy_id", "trade_no"]
+    whole, chunked = whole.sort_values(keys).reset_index(drop=True), chunked.sort_values(keys).reset_index(drop=True)
+    assert len(whole) == len(chunked) > 0
+    assert list(whole.entry_row) == list(chunked.entry_row)
+    assert list(whole.exit_row) == list(chunked.exit_row)
+    assert list(whole.exit_reason) == list(chunked.exit_reason)
+    np.testing.assert_allclose(chunked.capital_after, whole.capital_after, rtol=1e-9)
+    # Trades cross chunk boundaries of the chunk size actually used.
+    assert ((whole.entry_row // span) != (whole.exit_row // span)).any()
