@@ -163,3 +163,36 @@ WITH {SCORED_CTE}
 SELECT model, symbol, 100 * (arg_max(close, ts) / arg_min(close, ts) - 1) AS buy_hold_return
 FROM labelled GROUP BY 1, 2
 """
+
+MODEL_SYMBOL_LEADERBOARD_SQL = f"""
+WITH {SCORED_CTE},
+c AS (SELECT model, symbol, count(*) AS rows,
+        count(*) FILTER (WHERE target = 1 AND prediction = 1) AS tp,
+        count(*) FILTER (WHERE target = 0 AND prediction = 1) AS fp,
+        count(*) FILTER (WHERE target = 1 AND prediction = 0) AS fn,
+        count(*) FILTER (WHERE target = prediction) AS hits,
+        count(*) FILTER (WHERE target = 1) AS positives, count(*) FILTER (WHERE target = 0) AS negatives
+      FROM labelled GROUP BY model, symbol),
+p AS (SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+        CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall FROM c),
+pairs AS (SELECT a.model, a.symbol,
+            sum(CASE WHEN a.p_up > b.p_up THEN 1.0 WHEN a.p_up = b.p_up THEN 0.5 ELSE 0 END) AS wins
+          FROM labelled a JOIN labelled b ON a.model = b.model AND a.symbol = b.symbol AND a.target = 1 AND b.target = 0
+          GROUP BY a.model, a.symbol),
+m AS (SELECT p.model, p.symbol, rows, hits / rows AS accuracy, precision, recall,
+        CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1_score,
+        CASE WHEN positives > 0 AND negatives > 0 THEN wins / (positives * negatives) END AS roc_auc
+      FROM p LEFT JOIN pairs USING (model, symbol))
+SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY roc_auc DESC NULLS LAST, model) AS INTEGER) AS rank
+FROM m
+"""
+
+ENTRY_SIGNALS_SQL = f"""
+WITH {SCORED_CTE},
+pos AS (SELECT *, row_number() OVER (PARTITION BY model, symbol ORDER BY ts) - 1 AS j,
+          count(*) OVER (PARTITION BY model, symbol) AS n
+        FROM labelled)
+SELECT pos.model, pos.symbol, g.strategy_id, pos.ts, pos.p_up, pos.close
+FROM pos, strategy_grid g
+WHERE pos.j <= pos.n - 8 AND pos.prediction = 1 AND pos.p_up >= g.confidence_threshold
+"""

@@ -23,6 +23,7 @@ CASES = [
     (S.regression_metrics, Q.REGRESSION_METRICS_SQL, ["model"]),
     (S.analog_stats, Q.ANALOG_STATS_SQL, ["model", "symbol"]),
     (S.analog_fallback, Q.ANALOG_FALLBACK_SQL, ["model", "symbol", "target"]),
+    (S.model_symbol_leaderboard, Q.MODEL_SYMBOL_LEADERBOARD_SQL, ["model", "symbol"]),
 ]
 
 
@@ -36,6 +37,11 @@ def test_odd_tables(spark, odd, job, sql, keys):
     check_against_sql(job(spark, odd), sql, odd, keys, rtol=1e-8, atol=1e-8)
 
 
+def test_leaderboard_on_odd_tables(spark, odd):
+    check_against_sql(S.model_symbol_leaderboard(spark, odd), Q.MODEL_SYMBOL_LEADERBOARD_SQL, odd, ["model", "symbol"],
+                      rtol=1e-8, atol=1e-8)
+
+
 def test_roc_auc_approx_within_tolerance(spark, sf001):
     labelled = S.scored_signals(spark, sf001).filter("target IS NOT NULL")
     exact = mt.roc_auc(labelled, ["model", "symbol"]).toPandas().set_index(["model", "symbol"])

@@ -125,6 +125,17 @@ def test_worked_example(spark):
     assert s.max_drawdown == pytest.approx(-9.756727, abs=1e-6)
 
 
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_entry_signals_match_sql(spark, tables, request):
+    from conftest import check_against_sql
+
+    from barlytics.plans.signals_sql import ENTRY_SIGNALS_SQL
+
+    root = request.getfixturevalue(tables)
+    keys = ["model", "symbol", "strategy_id", "ts"]
+    check_against_sql(T.entry_signals(spark, root), ENTRY_SIGNALS_SQL, root, keys, rtol=1e-12, atol=1e-12)
+
+
 def test_buy_and_hold_matches_sql(spark, sf001):
     from conftest import check_against_sql
 
