@@ -136,6 +136,18 @@ def test_entry_signals_match_sql(spark, tables, request):
     check_against_sql(T.entry_signals(spark, root), ENTRY_SIGNALS_SQL, root, keys, rtol=1e-12, atol=1e-12)
 
 
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_trades_and_ledger_match_recursive_sql(spark, tables, request):
+    from conftest import check_against_sql
+
+    from barlytics.plans.strategy_sql import SELECT_TRADES_SQL, TRADE_LEDGER_SQL
+
+    root = request.getfixturevalue(tables)
+    keys = ["model", "symbol", "strategy_id", "trade_no"]
+    check_against_sql(T.select_trades(spark, root), SELECT_TRADES_SQL, root, keys)
+    check_against_sql(T.trade_ledger(spark, root), TRADE_LEDGER_SQL, root, keys, rtol=1e-10, atol=1e-8)
+
+
 def test_buy_and_hold_matches_sql(spark, sf001):
     from conftest import check_against_sql
 
