@@ -55,8 +55,7 @@ JOIN pos pe ON pe.model = t.model AND pe.symbol = t.symbol AND pe.j = t.e
 JOIN pos px ON px.model = t.model AND px.symbol = t.symbol AND px.j = t.x
 """
 
-TRADE_LEDGER_SQL = f"""
-WITH RECURSIVE {TRADES_CTE},
+LEDGER_CTE = f"""{TRADES_CTE},
 priced AS (
   SELECT t.*, pe.ts AS entry_date, pp.ts AS exit_date, px.ts AS actual_exit_date,
     pe.close AS entry_price, pe.future_close AS exit_price, px.close AS actual_exit_price,
@@ -67,11 +66,68 @@ priced AS (
   JOIN pos pe ON pe.model = t.model AND pe.symbol = t.symbol AND pe.j = t.e
   JOIN pos pp ON pp.model = t.model AND pp.symbol = t.symbol AND pp.j = least(t.e + 7, pe.n - 1)
   JOIN pos px ON px.model = t.model AND px.symbol = t.symbol AND px.j = t.x
-)
-SELECT model, symbol, strategy_id, CAST(trade_no AS INTEGER) AS trade_no, entry_date, exit_date, actual_exit_date,
-  entry_price, exit_price, actual_exit_price, confidence, actual_change_pct,
-  units * (actual_exit_price - entry_price) AS profit_loss,
-  100 * (actual_exit_price - entry_price) / entry_price AS profit_loss_pct,
-  capital_after - capital_before AS net_profit_loss, units, capital_after, 'LONG' AS type
-FROM priced
+),
+ledger AS (
+  SELECT model, symbol, strategy_id, CAST(trade_no AS INTEGER) AS trade_no, entry_date, exit_date, actual_exit_date,
+    entry_price, exit_price, actual_exit_price, confidence, actual_change_pct,
+    units * (actual_exit_price - entry_price) AS profit_loss,
+    100 * (actual_exit_price - entry_price) / entry_price AS profit_loss_pct,
+    capital_after - capital_before AS net_profit_loss, units, capital_after, 'LONG' AS type
+  FROM priced
+)"""
+
+TRADE_LEDGER_SQL = f"WITH RECURSIVE {LEDGER_CTE} SELECT * FROM ledger"
+
+# Account value on each decision row: the latest trade entered at or before the row decides it.
+EQUITY_CTE = f"""{TRADES_CTE},
+book AS (SELECT t.model, t.symbol, t.strategy_id, t.e, t.x, t.capital_after,
+           t.capital_before * g.position_size * (1 - g.trading_fee) / pe.close AS units,
+           t.capital_before * (1 - g.position_size) AS cash
+         FROM trades t JOIN strategy_grid g ON g.strategy_id = t.strategy_id
+         JOIN pos pe ON pe.model = t.model AND pe.symbol = t.symbol AND pe.j = t.e),
+dec AS (SELECT p.model, p.symbol, g.strategy_id, g.initial_capital, p.j, p.ts, p.close
+        FROM pos p, strategy_grid g WHERE p.j <= p.n - 8),
+latest AS (SELECT d.*, (SELECT max(b.e) FROM book b
+                        WHERE b.model = d.model AND b.symbol = d.symbol AND b.strategy_id = d.strategy_id
+                          AND b.e <= d.j) AS le
+           FROM dec d),
+equity AS (SELECT l.model, l.symbol, l.strategy_id, l.ts, l.initial_capital,
+             CASE WHEN l.le IS NULL THEN l.initial_capital
+                  WHEN l.j < b.x THEN b.cash + b.units * l.close
+                  ELSE b.capital_after END AS portfolio_value
+           FROM latest l LEFT JOIN book b
+             ON b.model = l.model AND b.symbol = l.symbol AND b.strategy_id = l.strategy_id AND b.e = l.le)"""
+
+EQUITY_CURVE_SQL = f"""
+WITH RECURSIVE {EQUITY_CTE}
+SELECT model, symbol, strategy_id, ts, portfolio_value FROM equity
+"""
+
+CUMULATIVE_RETURN_SQL = f"""
+WITH RECURSIVE {EQUITY_CTE}
+SELECT model, symbol, strategy_id, ts, 100 * (portfolio_value / initial_capital - 1) AS cumulative_return FROM equity
+"""
+
+DRAWDOWN_SQL = f"""
+WITH RECURSIVE {EQUITY_CTE},
+peaks AS (SELECT *, max(portfolio_value) OVER (PARTITION BY model, symbol, strategy_id ORDER BY ts
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+          FROM equity)
+SELECT model, symbol, strategy_id, ts, peak, 100 * (portfolio_value - peak) / peak AS drawdown FROM peaks
+"""
+
+TRADE_STATS_SQL = f"""
+WITH RECURSIVE {LEDGER_CTE},
+k AS (SELECT DISTINCT p.model, p.symbol, g.strategy_id FROM pos p, strategy_grid g WHERE p.j <= p.n - 8),
+s AS (SELECT model, symbol, strategy_id, count(*) AS total_trades,
+        count(*) FILTER (WHERE profit_loss > 0) AS wins, count(*) FILTER (WHERE profit_loss <= 0) AS losses,
+        avg(profit_loss) FILTER (WHERE profit_loss > 0) AS avg_win,
+        avg(profit_loss) FILTER (WHERE profit_loss <= 0) AS avg_loss
+      FROM ledger GROUP BY model, symbol, strategy_id)
+SELECT k.model, k.symbol, k.strategy_id, coalesce(total_trades, 0) AS total_trades, coalesce(wins, 0) AS wins,
+  coalesce(losses, 0) AS losses,
+  CASE WHEN coalesce(total_trades, 0) > 0 THEN 100.0 * wins / total_trades ELSE 0 END AS win_rate,
+  coalesce(avg_win, 0) AS avg_win, coalesce(avg_loss, 0) AS avg_loss,
+  CASE WHEN coalesce(avg_loss, 0) <> 0 THEN abs(coalesce(avg_win, 0) / avg_loss) END AS payoff_ratio
+FROM k LEFT JOIN s USING (model, symbol, strategy_id)
 """

@@ -148,6 +148,25 @@ def test_trades_and_ledger_match_recursive_sql(spark, tables, request):
     check_against_sql(T.trade_ledger(spark, root), TRADE_LEDGER_SQL, root, keys, rtol=1e-10, atol=1e-8)
 
 
+ACCOUNT_CASES = [
+    ("equity_curve", "EQUITY_CURVE_SQL", ["model", "symbol", "strategy_id", "ts"]),
+    ("cumulative_return", "CUMULATIVE_RETURN_SQL", ["model", "symbol", "strategy_id", "ts"]),
+    ("drawdown", "DRAWDOWN_SQL", ["model", "symbol", "strategy_id", "ts"]),
+    ("trade_stats", "TRADE_STATS_SQL", ["model", "symbol", "strategy_id"]),
+]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql,keys", ACCOUNT_CASES, ids=[c[0] for c in ACCOUNT_CASES])
+def test_account_tables_match_sql(spark, tables, job, sql, keys, request):
+    from conftest import check_against_sql
+
+    from barlytics.plans import strategy_sql
+
+    root = request.getfixturevalue(tables)
+    check_against_sql(getattr(T, job)(spark, root), getattr(strategy_sql, sql), root, keys, rtol=1e-10, atol=1e-8)
+
+
 def test_buy_and_hold_matches_sql(spark, sf001):
     from conftest import check_against_sql
 
