@@ -79,8 +79,7 @@ ledger AS (
 TRADE_LEDGER_SQL = f"WITH RECURSIVE {LEDGER_CTE} SELECT * FROM ledger"
 
 # Account value on each decision row: the latest trade entered at or before the row decides it.
-EQUITY_CTE = f"""{TRADES_CTE},
-book AS (SELECT t.model, t.symbol, t.strategy_id, t.e, t.x, t.capital_after,
+EQUITY_PARTS = """book AS (SELECT t.model, t.symbol, t.strategy_id, t.e, t.x, t.capital_after,
            t.capital_before * g.position_size * (1 - g.trading_fee) / pe.close AS units,
            t.capital_before * (1 - g.position_size) AS cash
          FROM trades t JOIN strategy_grid g ON g.strategy_id = t.strategy_id
@@ -98,6 +97,13 @@ equity AS (SELECT l.model, l.symbol, l.strategy_id, l.ts, l.initial_capital,
            FROM latest l LEFT JOIN book b
              ON b.model = l.model AND b.symbol = l.symbol AND b.strategy_id = l.strategy_id AND b.e = l.le)"""
 
+EQUITY_CTE = f"{TRADES_CTE},\n{EQUITY_PARTS}"
+
+# Running peak of the account value per key.
+PEAKS_PART = """peaks AS (SELECT *, max(portfolio_value) OVER (PARTITION BY model, symbol, strategy_id ORDER BY ts
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+          FROM equity)"""
+
 EQUITY_CURVE_SQL = f"""
 WITH RECURSIVE {EQUITY_CTE}
 SELECT model, symbol, strategy_id, ts, portfolio_value FROM equity
@@ -110,24 +116,74 @@ SELECT model, symbol, strategy_id, ts, 100 * (portfolio_value / initial_capital
 
 DRAWDOWN_SQL = f"""
 WITH RECURSIVE {EQUITY_CTE},
-peaks AS (SELECT *, max(portfolio_value) OVER (PARTITION BY model, symbol, strategy_id ORDER BY ts
-                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
-          FROM equity)
+{PEAKS_PART}
 SELECT model, symbol, strategy_id, ts, peak, 100 * (portfolio_value - peak) / peak AS drawdown FROM peaks
 """
 
+# Trade counts and means for every key with a decision row, with or without trades.
+STATS_PARTS = """series_keys AS (SELECT DISTINCT p.model, p.symbol, g.strategy_id
+                FROM pos p, strategy_grid g WHERE p.j <= p.n - 8),
+per_key AS (SELECT model, symbol, strategy_id, count(*) AS total_trades,
+              count(*) FILTER (WHERE profit_loss > 0) AS wins, count(*) FILTER (WHERE profit_loss <= 0) AS losses,
+              avg(profit_loss) FILTER (WHERE profit_loss > 0) AS avg_win,
+              avg(profit_loss) FILTER (WHERE profit_loss <= 0) AS avg_loss,
+              arg_max(capital_after, trade_no) AS final_capital
+            FROM ledger GROUP BY model, symbol, strategy_id),
+stats AS (SELECT k.model, k.symbol, k.strategy_id, coalesce(total_trades, 0) AS total_trades,
+            coalesce(wins, 0) AS wins, coalesce(losses, 0) AS losses,
+            CASE WHEN coalesce(total_trades, 0) > 0 THEN 100.0 * wins / total_trades ELSE 0 END AS win_rate,
+            coalesce(avg_win, 0) AS avg_win, coalesce(avg_loss, 0) AS avg_loss,
+            CASE WHEN coalesce(avg_loss, 0) <> 0 THEN abs(coalesce(avg_win, 0) / avg_loss) END AS payoff_ratio,
+            final_capital
+          FROM series_keys k LEFT JOIN per_key a USING (model, symbol, strategy_id))"""
+
 TRADE_STATS_SQL = f"""
 WITH RECURSIVE {LEDGER_CTE},
-k AS (SELECT DISTINCT p.model, p.symbol, g.strategy_id FROM pos p, strategy_grid g WHERE p.j <= p.n - 8),
-s AS (SELECT model, symbol, strategy_id, count(*) AS total_trades,
-        count(*) FILTER (WHERE profit_loss > 0) AS wins, count(*) FILTER (WHERE profit_loss <= 0) AS losses,
-        avg(profit_loss) FILTER (WHERE profit_loss > 0) AS avg_win,
-        avg(profit_loss) FILTER (WHERE profit_loss <= 0) AS avg_loss
-      FROM ledger GROUP BY model, symbol, strategy_id)
-SELECT k.model, k.symbol, k.strategy_id, coalesce(total_trades, 0) AS total_trades, coalesce(wins, 0) AS wins,
-  coalesce(losses, 0) AS losses,
-  CASE WHEN coalesce(total_trades, 0) > 0 THEN 100.0 * wins / total_trades ELSE 0 END AS win_rate,
-  coalesce(avg_win, 0) AS avg_win, coalesce(avg_loss, 0) AS avg_loss,
-  CASE WHEN coalesce(avg_loss, 0) <> 0 THEN abs(coalesce(avg_win, 0) / avg_loss) END AS payoff_ratio
-FROM k LEFT JOIN s USING (model, symbol, strategy_id)
+{STATS_PARTS}
+SELECT model, symbol, strategy_id, total_trades, wins, losses, win_rate, avg_win, avg_loss, payoff_ratio FROM stats
+"""
+
+SUMMARY_CTE = f"""{LEDGER_CTE},
+{EQUITY_PARTS},
+{PEAKS_PART},
+{STATS_PARTS},
+worst AS (SELECT model, symbol, strategy_id, min(100 * (portfolio_value - peak) / peak) AS max_drawdown
+          FROM peaks GROUP BY model, symbol, strategy_id),
+bh AS (SELECT model, symbol, 100 * (arg_max(close, ts) / arg_min(close, ts) - 1) AS buy_hold_return
+       FROM labelled GROUP BY model, symbol),
+base AS (SELECT s.model, s.symbol, s.strategy_id, coalesce(s.final_capital, g.initial_capital) AS final_capital,
+           100 * (coalesce(s.final_capital, g.initial_capital) / g.initial_capital - 1) AS total_return,
+           CASE WHEN s.total_trades > 0 THEN bh.buy_hold_return ELSE 0 END AS buy_hold_return,
+           s.total_trades, s.win_rate, coalesce(w.max_drawdown, 0) AS max_drawdown
+         FROM stats s JOIN strategy_grid g ON g.strategy_id = s.strategy_id
+         LEFT JOIN bh ON bh.model = s.model AND bh.symbol = s.symbol
+         LEFT JOIN worst w ON w.model = s.model AND w.symbol = s.symbol AND w.strategy_id = s.strategy_id),
+summary AS (SELECT model, symbol, strategy_id, final_capital, total_return, buy_hold_return,
+              total_return - buy_hold_return AS alpha, total_trades, win_rate, max_drawdown FROM base)"""
+
+STRATEGY_SUMMARY_SQL = f"WITH RECURSIVE {SUMMARY_CTE} SELECT * FROM summary"
+
+BEST_STRATEGY_SQL = f"""
+WITH RECURSIVE {SUMMARY_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY model, symbol ORDER BY total_return DESC, strategy_id) AS r,
+             count(*) OVER (PARTITION BY model, symbol) AS strategies
+           FROM summary)
+SELECT model, symbol, strategy_id, total_return, alpha, total_trades, max_drawdown, strategies FROM ranked WHERE r = 1
+"""
+
+FIRST_TRADES_SQL = f"""
+WITH RECURSIVE {LEDGER_CTE}
+SELECT model, symbol, strategy_id, trade_no, entry_date, entry_price, exit_price, profit_loss, profit_loss_pct, confidence
+FROM ledger WHERE trade_no <= 10
+"""
+
+TRADE_MARKERS_SQL = f"""
+WITH RECURSIVE {LEDGER_CTE}
+SELECT model, symbol, strategy_id, trade_no, 'entry' AS marker, entry_date AS ts, entry_price AS price, profit_loss,
+  CASE WHEN profit_loss > 0 THEN 'win' ELSE 'loss' END AS outcome
+FROM ledger
+UNION ALL
+SELECT model, symbol, strategy_id, trade_no, 'exit' AS marker, exit_date AS ts, exit_price AS price, profit_loss,
+  CASE WHEN profit_loss > 0 THEN 'win' ELSE 'loss' END AS outcome
+FROM ledger
 """

@@ -153,6 +153,10 @@ ACCOUNT_CASES = [
     ("cumulative_return", "CUMULATIVE_RETURN_SQL", ["model", "symbol", "strategy_id", "ts"]),
     ("drawdown", "DRAWDOWN_SQL", ["model", "symbol", "strategy_id", "ts"]),
     ("trade_stats", "TRADE_STATS_SQL", ["model", "symbol", "strategy_id"]),
+    ("strategy_summary", "STRATEGY_SUMMARY_SQL", ["model", "symbol", "strategy_id"]),
+    ("best_strategy", "BEST_STRATEGY_SQL", ["model", "symbol"]),
+    ("first_trades", "FIRST_TRADES_SQL", ["model", "symbol", "strategy_id", "trade_no"]),
+    ("trade_markers", "TRADE_MARKERS_SQL", ["model", "symbol", "strategy_id", "trade_no", "marker"]),
 ]
 
 
