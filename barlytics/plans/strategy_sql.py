@@ -187,3 +187,22 @@ SELECT model, symbol, strategy_id, trade_no, 'exit' AS marker, exit_date AS ts,
   CASE WHEN profit_loss > 0 THEN 'win' ELSE 'loss' END AS outcome
 FROM ledger
 """
+
+TRADE_RETURN_HISTOGRAM_SQL = f"""
+WITH RECURSIVE {LEDGER_CTE},
+span AS (SELECT model, symbol, strategy_id, min(profit_loss_pct) AS lo, max(profit_loss_pct) AS hi
+         FROM ledger GROUP BY model, symbol, strategy_id),
+edges AS (SELECT model, symbol, strategy_id,
+            CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS lo, CASE WHEN lo = hi THEN hi + 0.5 ELSE hi END AS hi
+          FROM span),
+widths AS (SELECT *, (hi - lo) / 20 AS w FROM edges),
+binned AS (SELECT l.model, l.symbol, l.strategy_id,
+             least(CAST(floor((l.profit_loss_pct - r.lo) / r.w) AS INTEGER) + 1, 20) AS bin, count(*) AS rows
+           FROM ledger l JOIN widths r USING (model, symbol, strategy_id)
+           GROUP BY l.model, l.symbol, l.strategy_id, bin),
+grid AS (SELECT r.*, CAST(b.bin AS INTEGER) AS bin FROM widths r, range(1, 21) b(bin))
+SELECT g.model, g.symbol, g.strategy_id, g.bin, g.lo + (g.bin - 1) * g.w AS bin_low,
+  CASE WHEN g.bin = 20 THEN g.hi ELSE g.lo + g.bin * g.w END AS bin_high, coalesce(b.rows, 0) AS rows
+FROM grid g LEFT JOIN binned b
+  ON b.model = g.model AND b.symbol = g.symbol AND b.strategy_id = g.strategy_id AND b.bin = g.bin
+"""

@@ -157,6 +157,7 @@ ACCOUNT_CASES = [
     ("best_strategy", "BEST_STRATEGY_SQL", ["model", "symbol"]),
     ("first_trades", "FIRST_TRADES_SQL", ["model", "symbol", "strategy_id", "trade_no"]),
     ("trade_markers", "TRADE_MARKERS_SQL", ["model", "symbol", "strategy_id", "trade_no", "marker"]),
+    ("trade_return_histogram", "TRADE_RETURN_HISTOGRAM_SQL", ["model", "symbol", "strategy_id", "bin"]),
 ]
 
 
