@@ -92,3 +92,17 @@ TICK_BARS_HOURLY_SQL = tick_bars_sql(3600)
 TICK_BARS_DAILY_SQL = tick_bars_sql(86400)
 
 CLEAN_SIGNALS_SQL = f"WITH {CLEAN_BARS_CTE}, {CLEAN_SIGNALS_CTE} SELECT * FROM clean_signals"
+
+# Each distinct unusable signal with the first rule it breaks.
+QUARANTINE_SIGNALS_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+raw AS (SELECT DISTINCT model, upper(trim(symbol)) AS symbol, ts, signal_id, p_up, issued_at FROM signals),
+checked AS (
+  SELECT r.*,
+    CASE WHEN r.p_up IS NULL OR {nan('r.p_up')} THEN 'missing_probability'
+         WHEN r.p_up < 0 OR r.p_up > 1 THEN 'probability_out_of_range'
+         WHEN b.symbol IS NULL THEN 'no_clean_bar' END AS reason
+  FROM raw r LEFT JOIN (SELECT DISTINCT symbol, ts FROM clean_bars) b ON b.symbol = r.symbol AND b.ts = r.ts
+)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""

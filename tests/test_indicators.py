@@ -15,6 +15,7 @@ BAR_KEY = ["symbol", "ts"]
 CASES = [
     (G.ingest_bars, GQ.CLEAN_BARS_SQL, BAR_KEY),
     (G.quarantine_bars, GQ.QUARANTINE_BARS_SQL, ["symbol", "ts", "ingested_at"]),
+    (G.quarantine_signals, GQ.QUARANTINE_SIGNALS_SQL, ["signal_id"]),
     (G.series_summary, GQ.SERIES_SUMMARY_SQL, ["symbol"]),
     (G.scan_bars, GQ.SCAN_BARS_SQL, BAR_KEY),
     (G.ingest_ticks, GQ.CLEAN_TICKS_SQL, ["tick_id"]),
@@ -57,6 +58,6 @@ def test_matches_reference_sql(spark, sf001, job, sql, keys):
     check_against_sql(job(spark, sf001), sql, sf001, keys, rtol=1e-8, atol=1e-8)
 
 
-@pytest.mark.parametrize("job,sql,keys", CASES[:12], ids=[c[0].__name__ for c in CASES[:12]])
+@pytest.mark.parametrize("job,sql,keys", CASES[:13], ids=[c[0].__name__ for c in CASES[:13]])
 def test_odd_tables(spark, odd, job, sql, keys):
     check_against_sql(job(spark, odd), sql, odd, keys, rtol=1e-8, atol=1e-8)
