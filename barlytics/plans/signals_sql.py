@@ -196,3 +196,26 @@ SELECT pos.model, pos.symbol, g.strategy_id, pos.ts, pos.p_up, pos.close
 FROM pos, strategy_grid g
 WHERE pos.j <= pos.n - 8 AND pos.prediction = 1 AND pos.p_up >= g.confidence_threshold
 """
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH {SCORED_CTE},
+c AS (SELECT model, count(*) AS n,
+        count(*) FILTER (WHERE target = 1 AND prediction = 1) AS tp,
+        count(*) FILTER (WHERE target = 0 AND prediction = 1) AS fp,
+        count(*) FILTER (WHERE target = 1 AND prediction = 0) AS fn,
+        count(*) FILTER (WHERE target = 0 AND prediction = 0) AS tn
+      FROM labelled GROUP BY model),
+pr AS (SELECT *,
+         CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r1,
+         CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r0,
+         tp + fn AS s1, tn + fp AS s0
+       FROM c),
+f AS (SELECT *, CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END AS f1,
+         CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END AS f0
+      FROM pr)
+SELECT model, 'Decrease' AS label, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f
+UNION ALL SELECT model, 'Increase', p1, r1, f1, s1 FROM f
+UNION ALL SELECT model, 'accuracy', NULL, NULL, (tp + tn) / n, n FROM f
+UNION ALL SELECT model, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f
+UNION ALL SELECT model, 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s0 + r1 * s1) / n, (f0 * s0 + f1 * s1) / n, n FROM f
+"""

@@ -24,6 +24,7 @@ CASES = [
     (S.analog_stats, Q.ANALOG_STATS_SQL, ["model", "symbol"]),
     (S.analog_fallback, Q.ANALOG_FALLBACK_SQL, ["model", "symbol", "target"]),
     (S.model_symbol_leaderboard, Q.MODEL_SYMBOL_LEADERBOARD_SQL, ["model", "symbol"]),
+    (S.classification_report, Q.CLASSIFICATION_REPORT_SQL, ["model", "label"]),
 ]
 
 
