@@ -42,7 +42,7 @@ def repetition_rates(docs: DataFrame, source_col: str, weights: dict[str, float]
     if weights is None:
         counts = counts.withColumn("weight", F.pow("rows", F.lit(smoothing)))
     else:
-        table = docs.sparkSession.createDataFrame(list(weights.items()) or [("", 0.0)], "source string, weight double")
+        table = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
         counts = counts.join(table, "source", "left").fillna(0.0, ["weight"])
     total = counts.agg(F.sum("rows").alias("all_rows"), F.sum("weight").alias("all_weights")).first()
     if not total["all_weights"]:

@@ -124,7 +124,7 @@ def _forest(key: np.ndarray, prints: np.ndarray, home: np.ndarray) -> pd.DataFra
     left, step = np.flatnonzero(home), 1
     while len(left := left[left + step < end[left]]):
         right = left + step
-        near = np.bitwise_count(prints[left] ^ prints[right]) <= MAX_BITS
+        near = np.bitwise_count((prints[left] ^ prints[right]).view(np.uint64)) <= MAX_BITS
         near &= root[left] != root[right]
         if near.any():
             for a, b in zip(left[near].tolist(), right[near].tolist()):

@@ -88,26 +88,41 @@ def window_hashes(texts: Iterator[tuple[int, str | None]], width: int) -> Iterat
         yield hashed(parts)
 
 
-def _cells(windows: np.ndarray, row: int) -> np.ndarray:
-    """The windows' cells in one row of the sketch, as positions in the whole."""
-    return (_mixed(windows + np.uint64(row * 0x632BE59BD9B4E019 % 2**64)) >> np.uint64(64 - SKETCH_BITS)) + np.uint64(row << SKETCH_BITS)
+class Sketch:
+    """Count-min sketch with cells that stop at two: one bit for "once", one for "twice or more".
 
+    ``bits`` gives the cells of each of its rows as a power of two.
+    """
 
-class Sketch:
-    """Count-min sketch with cells that stop at two: one bit for "once", one for "twice or more"."""
+    def __init__(self, bits: int):
+        self.bits = bits
+        words = -(-(SKETCH_ROWS << bits) // 64)
+        self.once, self.twice = (np.zeros(-(-words // PIECE_WORDS) * PIECE_WORDS, np.uint64) for _ in range(2))
 
-    def __init__(self, words: int = SKETCH_ROWS << SKETCH_BITS - 6):
-        self.once, self.twice = np.zeros(words, np.uint64), np.zeros(words, np.uint64)
+    def cells(self, windows: np.ndarray, row: int) -> np.ndarray:
+        """The windows' cells in one row, as positions in the whole sketch."""
+        salted = windows + np.uint64(row * 0x632BE59BD9B4E019 % 2**64)
+        return (_mixed(salted) >> np.uint64(64 - self.bits)) + np.uint64(row << self.bits)
 
     def add(self, windows: np.ndarray) -> None:
         for row in range(SKETCH_ROWS):
-            cells = np.sort(_cells(windows, row))
+            cells = np.sort(self.cells(windows, row))
             again = cells[1:][cells[1:] == cells[:-1]]
-            self._set(self.twice, again)
+            if len(again):
+                word, bits = self._bits(again)
+                self.twice[word] |= bits
             word, bits = self._bits(cells)
             self.twice[word] |= self.once[word] & bits
             self.once[word] |= bits
 
+    def repeated(self, windows: np.ndarray) -> np.ndarray:
+        """Positions of the windows that are estimated to occur at least twice."""
+        found = np.arange(len(windows))
+        for row in range(SKETCH_ROWS):
+            cells = self.cells(windows[found], row)
+            found = found[(self.twice[(cells >> np.uint64(6)).astype(np.int64)] >> (cells & np.uint64(63)) & np.uint64(1)).astype(bool)]
+        return found
+
     @staticmethod
     def _bits(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sorted cells as 64-bit words and the bits to set in each."""
@@ -115,15 +130,6 @@ class Sketch:
         first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
         return word[first].astype(np.int64), np.bitwise_or.reduceat(np.uint64(1) << (cells & np.uint64(63)), first)
 
-    def _set(self, plane: np.ndarray, cells: np.ndarray) -> None:
-        if len(cells):
-            word, bits = self._bits(cells)
-            plane[word] |= bits
-
-    def merge(self, once: np.ndarray, twice: np.ndarray) -> None:
-        self.twice |= twice | self.once & once
-        self.once |= once
-
     def pieces(self) -> Iterator[pd.DataFrame]:
         for i in range(0, len(self.once), PIECE_WORDS):
             once, twice = self.once[i : i + PIECE_WORDS], self.twice[i : i + PIECE_WORDS]
@@ -139,31 +145,33 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, PIECE_WORDS * 8, "zstd", asbytes=True), np.uint64)
 
 
-def repeated_cells(docs: DataFrame, width: int) -> dict[int, bytes]:
-    """Bit planes of the cells that hold two, by piece: at most ``SKETCH_ROWS * 2**SKETCH_BITS`` bits in all.
+def repeated_cells(docs: DataFrame, width: int, bits: int) -> dict[int, bytes]:
+    """Bit planes of the cells that hold two, by piece: at most ``SKETCH_ROWS * 2**bits`` bits in all.
 
     Input partitions are read in twice as many tasks as run at once, so that the number of sketches
     follows the cluster and not the data.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sketch = Sketch()
+        sketch = Sketch(bits)
         for batch in batches:
             for _, _, windows, _ in window_hashes(enumerate(batch["text"]), width):
                 sketch.add(windows)
         yield from sketch.pieces()
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, total = None, Sketch(PIECE_WORDS)
+        current = None
         for batch in batches:
-            for piece, once, twice in zip(batch["piece"], batch["once"], batch["twice"]):
+            for piece, *planes in zip(batch["piece"], batch["once"], batch["twice"]):
+                more_once, more_twice = map(_unpacked, planes)
                 if piece != current:
                     if current is not None:
-                        yield pd.DataFrame({"piece": [current], "twice": [_packed(total.twice)]})
-                    current, total = piece, Sketch(PIECE_WORDS)
-                total.merge(_unpacked(once), _unpacked(twice))
+                        yield pd.DataFrame({"piece": [current], "twice": [_packed(twice)]})
+                    current, once, twice = piece, more_once, more_twice
+                else:
+                    once, twice = once | more_once, twice | more_twice | once & more_once
         if current is not None:
-            yield pd.DataFrame({"piece": [current], "twice": [_packed(total.twice)]})
+            yield pd.DataFrame({"piece": [current], "twice": [_packed(twice)]})
 
     tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
     sketches = docs.select("text").coalesce(tasks).mapInPandas(count, "piece int, once binary, twice binary")
@@ -171,21 +179,18 @@ def repeated_cells(docs: DataFrame, width: int) -> dict[int, bytes]:
     return {piece: bytes(twice) for piece, twice in merged.collect()}
 
 
-def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, width: int, bits: int) -> DataFrame:
     """(``id``, ``version``, ``starts``): where windows start that also start in a document with a smaller id."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, width))
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, width, bits))
 
     def estimated_repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        twice = np.zeros(SKETCH_ROWS << SKETCH_BITS - 6, np.uint64)
+        sketch = Sketch(bits)
         for piece, data in shared.value.items():
-            twice[piece * PIECE_WORDS : (piece + 1) * PIECE_WORDS] = _unpacked(data)
+            sketch.twice[piece * PIECE_WORDS : (piece + 1) * PIECE_WORDS] = _unpacked(data)
         for batch in batches:
             ids, versions = batch["id"].to_numpy(), batch["version"].to_numpy()
             for number, start, window, check in window_hashes(enumerate(batch["text"]), width):
-                found = np.arange(len(window))
-                for row in range(SKETCH_ROWS):
-                    cell = _cells(window[found], row)
-                    found = found[(twice[(cell >> np.uint64(6)).astype(np.int64)] >> (cell & np.uint64(63)) & np.uint64(1)).astype(bool)]
+                found = sketch.repeated(window)
                 own = number[found]
                 yield pd.DataFrame({"window": window[found].view(np.int64), "check": check[found].view(np.int32), "id": ids[own], "version": versions[own], "start": start[found]})
 
@@ -197,14 +202,14 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     return later.groupBy("id", "version").agg(F.collect_set("start").alias("starts"))
 
 
-def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 13) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 13, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """(``id``, ``n_words``, ``n_removed``, ``text``) per row; the text holds the kept words, joined by blanks.
 
     NULL and blank texts have no words. Texts shorter than a window stay whole. Rows with equal ids
     do not count as earlier than each other, and rows with a NULL id neither lose words nor make others lose any.
     """
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).withColumn("version", F.xxhash64("text"))
-    marks = repeated_windows(docs, width)
+    marks = repeated_windows(docs, width, sketch_bits)
 
     @F.pandas_udf("n_words long, n_removed long, text string")
     def reduce_text(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
