@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barlytics.llm.storage import stored
 
-FIRST_BYTES = 64
+FIRST_BYTES = 256
 GROWTH = 16
 
 
@@ -31,21 +31,22 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     out = [c for c in docs.columns if c not in ("keep_id", "group_size", "kept")]
     payload = F.struct(*[F.col(f"`{c}`") for c in out]).alias("row")
-    body = F.coalesce(F.col(f"`{text_col}`").cast("binary"), F.lit("").cast("binary"))
-    rows = docs.select(payload, body.alias("body"), F.lit(0).cast("long").alias("bucket"))
+    body = F.coalesce(F.col(f"row.`{text_col}`").cast("binary"), F.lit("").cast("binary"))
+    rows = docs.select(payload, F.lit(0).cast("long").alias("bucket"))
     closed, offset, length = [], 0, FIRST_BYTES
     while True:
-        keyed = rows.withColumn("piece", F.substring("body", offset + 1, length))
+        keyed = rows.withColumn("piece", F.substring(body, offset + 1, length))
         several = (
             keyed.select("bucket", "piece", F.col(f"row.`{id_col}`").alias("id"), F.monotonically_increasing_id().alias("mark"))
             .groupBy("bucket", "piece")
             .agg(F.count(F.lit(1)).alias("size"), F.max("id").alias("last"), F.min("mark").alias("next"))
             .where("size > 1")
         )
-        split = keyed.join(stored(several, "radix-groups"), ["bucket", "piece"], "left")
+        # The groups grow with the documents, so they are never broadcast.
+        split = keyed.join(stored(several, "radix-groups").hint("merge"), ["bucket", "piece"], "left")
         still_open = F.col("size").isNotNull() & (F.octet_length("piece") == length)
         closed.append(split.where(~still_open).select("row", "size", "last"))
-        rows = stored(split.where(still_open).select("row", "body", F.col("next").alias("bucket")), "radix-open")
+        rows = stored(split.where(still_open).select("row", F.col("next").alias("bucket")), "radix-open")
         if rows.isEmpty():
             break
         offset, length = offset + length, length * GROWTH
