@@ -4,9 +4,10 @@ A window is a fixed number of consecutive words. Each word that lies in a window
 document with a smaller id is removed.
 
 Most windows occur once, and a count-min sketch keeps them out of the shuffle. Each task counts the
-hashes of its windows in a sketch whose cells stop at two. The sketches are merged by adding their
-cells. A window that occurs twice or more always has two in all its cells, so the merged sketch may
-overestimate a window but never misses a repeated one. A second pass takes only the windows estimated
+windows in a sketch whose cells stop at two. The sketches are merged by adding their cells. A window that
+two documents hold always has two in all its cells, so the merged sketch may overestimate a window but
+never misses a repeated one. A window is counted under the smallest hash among its shorter stretches of
+words. Neighbouring windows mostly share that stretch, so the sketch holds far fewer entries. A second pass takes only the windows estimated
 repeated, groups them exactly and finds the first document of each.
 
 The sketch has a fixed size. With more text than it can tell apart, more windows reach the exact
@@ -24,8 +25,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.llm.storage import stored
-
 #: Hash functions of the sketch, and cells per function as a power of two.
 SKETCH_ROWS = 3
 SKETCH_BITS = 28
@@ -34,6 +33,8 @@ PIECE_WORDS = 1 << 17
 #: Words that are hashed together.
 BATCH_WORDS = 1 << 18
 REMEMBERED_WORDS = 500_000
+#: Stretches of equal length that a window is made of, each one word on from the last.
+STRETCHES = 5
 
 
 class _WordHashes(dict):
@@ -56,8 +57,9 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def window_hashes(texts: Iterator[tuple[int, str | None]], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For numbered texts, arrays of (number, start, 64-bit hash, 32-bit check) of their windows."""
+def window_hashes(texts: Iterator[tuple[int, str | None]], width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For numbered texts, arrays of (number, start, 64-bit hash, 32-bit check, least stretch hash) of their windows."""
+    length = max(1, width - STRETCHES + 1)
     known = _WordHashes()
 
     def hashed(parts: list[tuple[int, int, np.ndarray]]) -> tuple[np.ndarray, ...]:
@@ -67,12 +69,17 @@ def window_hashes(texts: Iterator[tuple[int, str | None]], width: int) -> Iterat
         for j in range(width):
             main = main * np.uint64(0x9E3779B97F4A7C15) + words[j : j + n]
             check = check * np.uint64(0xC2B2AE3D27D4EB4F) + other[j : j + n]
+        stretch = np.zeros(len(words) - length + 1, np.uint64)
+        for j in range(length):
+            stretch = stretch * np.uint64(0x9E3779B97F4A7C15) + words[j : j + len(stretch)]
+        stretch = _mixed(stretch)
+        least = np.minimum.reduce([stretch[j : j + n] for j in range(width - length + 1)])
         sizes = np.array([len(p) for *_, p in parts])
         first = np.cumsum(sizes) - sizes
         at = np.concatenate([np.arange(f, f + s - width + 1) for f, s in zip(first, sizes)])
         counts = sizes - width + 1
         starts = at - np.repeat(first, counts) + np.repeat([s for _, s, _ in parts], counts)
-        return np.repeat([i for i, *_ in parts], counts), starts, _mixed(main[at]), (_mixed(check[at]) >> np.uint64(32)).astype(np.uint32)
+        return np.repeat([i for i, *_ in parts], counts), starts, _mixed(main[at]), (_mixed(check[at]) >> np.uint64(32)).astype(np.uint32), least[at]
 
     parts, total = [], 0
     for number, text in texts:
@@ -148,15 +155,15 @@ def _unpacked(data: bytes) -> np.ndarray:
 def repeated_cells(docs: DataFrame, width: int, bits: int) -> dict[int, bytes]:
     """Bit planes of the cells that hold two, by piece: at most ``SKETCH_ROWS * 2**bits`` bits in all.
 
-    Input partitions are read in twice as many tasks as run at once, so that the number of sketches
+    Input partitions are read in as many tasks as run at once, so that the number of sketches
     follows the cluster and not the data.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sketch = Sketch(bits)
         for batch in batches:
-            for _, _, windows, _ in window_hashes(enumerate(batch["text"]), width):
-                sketch.add(windows)
+            for number, *_, least in window_hashes(enumerate(batch["text"]), width):
+                sketch.add(least[np.append(True, (least[1:] != least[:-1]) | (number[1:] != number[:-1]))])
         yield from sketch.pieces()
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,14 +180,31 @@ def repeated_cells(docs: DataFrame, width: int, bits: int) -> dict[int, bytes]:
         if current is not None:
             yield pd.DataFrame({"piece": [current], "twice": [_packed(twice)]})
 
-    tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
     sketches = docs.select("text").coalesce(tasks).mapInPandas(count, "piece int, once binary, twice binary")
     merged = sketches.repartition("piece").sortWithinPartitions("piece").mapInPandas(merge, "piece int, twice binary")
     return {piece: bytes(twice) for piece, twice in merged.collect()}
 
 
+def later_windows(rows: pd.DataFrame, known: tuple | None = None) -> tuple[np.ndarray, tuple]:
+    """Which rows repeat a window of a smaller id, for rows sorted by window, check and id.
+
+    ``known`` is the last window of the rows before, with its smallest id; the same is returned for these.
+    """
+    window, check, ids = (rows[c].to_numpy() for c in ("window", "check", "id"))
+    starts = np.append(True, (window[1:] != window[:-1]) | (check[1:] != check[:-1]))
+    first = ids[np.flatnonzero(starts)]
+    if known and known[:2] == (window[0], check[0]):
+        first[0] = known[2]
+    return ids > first[np.cumsum(starts) - 1], (window[-1], check[-1], first[-1])
+
+
 def repeated_windows(docs: DataFrame, width: int, bits: int) -> DataFrame:
-    """(``id``, ``version``, ``starts``): where windows start that also start in a document with a smaller id."""
+    """(``id``, ``version``, ``starts``): where windows start that also start in a document with a smaller id.
+
+    Repeats within a batch of documents are settled on the spot (``done``). Of the others, a window has
+    rows of one document per batch at most, so one that many documents hold does not pile up in one task.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, width, bits))
 
     def estimated_repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,17 +212,28 @@ def repeated_windows(docs: DataFrame, width: int, bits: int) -> DataFrame:
         for piece, data in shared.value.items():
             sketch.twice[piece * PIECE_WORDS : (piece + 1) * PIECE_WORDS] = _unpacked(data)
         for batch in batches:
-            ids, versions = batch["id"].to_numpy(), batch["version"].to_numpy()
-            for number, start, window, check in window_hashes(enumerate(batch["text"]), width):
-                found = sketch.repeated(window)
-                own = number[found]
-                yield pd.DataFrame({"window": window[found].view(np.int64), "check": check[found].view(np.int32), "id": ids[own], "version": versions[own], "start": start[found]})
-
-    schema = f"window long, check int, id {docs.schema['id'].dataType.simpleString()}, version long, start int"
-    candidates = stored(docs.where("id is not null").mapInPandas(estimated_repeated, schema), "repeated-windows")
-    shared.destroy()
-    several = candidates.groupBy("window", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = candidates.join(stored(several.drop("last"), "first-windows"), ["window", "check"]).where("id > first")
+            ids, versions, found = batch["id"].to_numpy(), batch["version"].to_numpy(), []
+            for number, start, window, check, least in window_hashes(enumerate(batch["text"]), width):
+                at = sketch.repeated(least)
+                own = number[at]
+                found.append(pd.DataFrame({"window": window[at].view(np.int64), "check": check[at].view(np.int32), "id": ids[own], "version": versions[own], "start": start[at]}))
+            if found and len(rows := pd.concat(found, ignore_index=True)):
+                rows = rows.sort_values(["window", "check", "id"], ignore_index=True)
+                rows["done"], _ = later_windows(rows)
+                yield rows.sort_values(["id", "start"])
+
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = None
+        for rows in batches:
+            yield rows.loc[rows["done"], ["id", "version", "start"]]
+            if len(rows := rows[~rows["done"]]):
+                later, known = later_windows(rows, known)
+                yield rows.loc[later, ["id", "version", "start"]]
+
+    kind = docs.schema["id"].dataType.simpleString()
+    found = docs.where("id is not null").mapInPandas(estimated_repeated, f"window long, check int, id {kind}, version int, start int, done boolean")
+    dealt = found.repartition(F.when(F.col("done"), F.hash("id")).otherwise(F.hash("window")))
+    later = dealt.sortWithinPartitions("done", "window", "check", "id").mapInPandas(settle, f"id {kind}, version int, start int")
     return later.groupBy("id", "version").agg(F.collect_set("start").alias("starts"))
 
 
@@ -208,7 +243,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     NULL and blank texts have no words. Texts shorter than a window stay whole. Rows with equal ids
     do not count as earlier than each other, and rows with a NULL id neither lose words nor make others lose any.
     """
-    docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).withColumn("version", F.xxhash64("text"))
+    docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).withColumn("version", F.hash("text"))
     marks = repeated_windows(docs, width, sketch_bits)
 
     @F.pandas_udf("n_words long, n_removed long, text string")
