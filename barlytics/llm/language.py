@@ -73,7 +73,8 @@ def _bundles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own = profile(text)
             if own is not None:
                 sums[lang] = sums[lang] + own if lang in sums else own.astype(np.float64)
-    yield pd.DataFrame({"lang": list(sums), "bundle": list(sums.values())})
+    if sums:
+        yield pd.DataFrame({"lang": list(sums), "bundle": list(sums.values())})
 
 
 def learn_prototypes(known: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, np.ndarray]:

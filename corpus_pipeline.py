@@ -14,14 +14,17 @@ from barlytics.llm import decontaminate, language, lines, mixing, simhash
 from barlytics.llm.storage import stored
 from barlytics.sources.tables import read_table
 
-#: Cosine with the nearest language below which a text is no prose of any known language.
-MIN_LANGUAGE_SCORE = 0.2
+#: Cosine with the nearest language below which a text is no prose of any known language, and the length from
+#: which that can be told: the profile of a few words is far from any language's.
+MIN_LANGUAGE_SCORE = 0.15
+MIN_JUDGED_CHARS = 50
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those unlike every language of the labelled documents."""
     found = language.predicted_language(F.col("text"), language.learn_prototypes(docs))
-    return docs.withColumn("_found", found).where((F.col("_found.lang") != language.UNDETERMINED) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE)).drop("_found")
+    unlike_all = (F.col("found.score") < MIN_LANGUAGE_SCORE) & (F.length("text") >= MIN_JUDGED_CHARS)
+    return docs.withColumn("found", found).where((F.col("found.lang") != language.UNDETERMINED) & ~unlike_all).select(*docs.columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ TONGUES = {"aa": "aeionrstlm", "bb": "uyöäkvptjh", "cc": "дежзиклмно
 def test_languages_of_unseen_texts(make):
     known = [(lang, prose(100 * n + i, 60, letters)) for n, (lang, letters) in enumerate(TONGUES.items()) for i in range(20)]
     docs = make([t for _, t in known] + ["nolabel text", None], lang=[*(lang for lang, _ in known), None, "aa"])
-    prototypes = language.learn_prototypes(docs)
+    prototypes = language.learn_prototypes(docs.repartition(400))  # most partitions are empty
     assert sorted(prototypes) == sorted(TONGUES)
     unseen = [(lang, prose(9000 + i, 5, letters)) for lang, letters in TONGUES.items() for i in range(30)]
     unseen += [("und", t) for t in (None, "", " \n", "12 + 3!", "😀")]
