@@ -40,8 +40,8 @@ def flag(cond: Column) -> Column:
 
 
 def normalize_symbol(c: str | Column) -> Column:
-    """Symbols compare trimmed and upper-cased."""
-    return F.upper(F.trim(col(c)))
+    """Symbols compare in upper case, without white space around them."""
+    return F.upper(F.btrim(col(c), F.lit(" \t\n\r\v\f")))
 
 
 def utc_floor(ts: str | Column, micros: int) -> Column:

@@ -152,7 +152,7 @@ def roc_auc(scores: DataFrame, by: list[str], score: str = "p_up", buckets: int
         F.sum("neg").cast("long").alias("negatives"),
         F.sum(wins).alias("_wins"),
     )
-    pairs = F.col("positives") * F.col("negatives")
+    pairs = F.col("positives").cast("double") * F.col("negatives")
     return g.select(*by, "positives", "negatives", F.when(pairs > 0, F.col("_wins") / pairs).alias("roc_auc"))
 
 
@@ -176,9 +176,9 @@ def roc_auc_approx(
         F.sum("pos").cast("long").alias("positives"),
         F.sum("neg").cast("long").alias("negatives"),
         F.sum(F.col("pos") * (F.col("_neg_below") + 0.5 * F.col("neg"))).alias("_wins"),
-        F.sum(F.col("pos") * F.col("neg")).alias("_same"),
+        F.sum(F.col("pos").cast("double") * F.col("neg")).alias("_same"),
     )
-    pairs = F.col("positives") * F.col("negatives")
+    pairs = F.col("positives").cast("double") * F.col("negatives")
     est = g.select(
         *by,
         "positives",

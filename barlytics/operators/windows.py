@@ -30,8 +30,6 @@ class Series:
 
     part: list[str] = field(default_factory=lambda: ["symbol"])
     order: str = "seq"
-    # Whether some series is split over several chunks (running totals then need a carry).
-    multi_chunk: bool = True
 
     def ordered(self) -> WindowSpec:
         return Window.partitionBy(*self.part).orderBy(self.order)
@@ -113,14 +111,18 @@ def rate_of_change(df: DataFrame, s: Series, periods=ROC_PERIODS, ta_period: int
 
 
 def cci(df: DataFrame, s: Series, n: int = 20, constant: float = 0.015) -> DataFrame:
-    """Commodity channel index; the mean deviation is taken from the frame's own mean."""
+    """Commodity channel index; the mean deviation is taken from the frame's own mean.
+
+    NULL when all prices of the frame are equal: their rounded mean may differ from them.
+    """
     tp = typical_price()
     w = s.rows(n)
     frame = F.collect_list(tp).over(w)
     mean_tp = F.avg(tp).over(w)
     mad = F.aggregate(frame, F.lit(0.0), lambda acc, x: acc + F.abs(x - mean_tp)) / n
     value = div(tp - mean_tp, F.lit(constant) * mad)
-    return df.withColumn("cci", F.when(F.count(tp).over(w) == n, value))
+    moved = F.max(tp).over(w) > F.min(tp).over(w)
+    return df.withColumn("cci", F.when((F.count(tp).over(w) == n) & moved, value))
 
 
 def _extremes(s: Series, n: int) -> tuple[Column, Column, Column]:
@@ -140,9 +142,15 @@ def williams_r(df: DataFrame, s: Series, n: int = 14) -> DataFrame:
 
 
 def bollinger(df: DataFrame, s: Series, n: int = 20, k: float = 2.0) -> DataFrame:
-    """Bands at ``k`` population deviations, with percent width, position and breakout flags."""
-    mid = s.mean(_c(), n)
+    """Bands at ``k`` population deviations, with percent width, position and breakout flags.
+
+    When all closes of the frame are equal, the bands are that close exactly, without rounding.
+    """
+    flat = F.max(_c()).over(s.rows(n)) == F.min(_c()).over(s.rows(n))
+    mid = s.full(F.avg(_c()), _c(), n)
+    mid = F.when(mid.isNotNull() & flat, _c()).otherwise(mid)
     dev = s.full(F.stddev_pop(_c()), _c(), n)
+    dev = F.when(dev.isNotNull() & flat, F.lit(0.0)).otherwise(dev)
     df = df.withColumns({"bb_mid": mid, "_bb_dev": dev})
     high = F.col("bb_mid") + k * F.col("_bb_dev")
     low = F.col("bb_mid") - k * F.col("_bb_dev")

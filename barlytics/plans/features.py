@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from barlytics.operators import composites as comp
 from barlytics.operators import windows as win
 from barlytics.operators.recursive import recursive_pass, warmup_rows
-from barlytics.operators.sequence import CHUNK_ROWS, number_rows_with_longest, own_rows, segment
+from barlytics.operators.sequence import CHUNK_ROWS, number_rows, own_rows, segment
 from barlytics.operators.windows import Series
 from barlytics.sources.bars import OHLCV
 
@@ -70,15 +70,10 @@ def feature_columns(profile: str) -> list[str]:
 
 
 def layout(bars: DataFrame, back: int, ahead: int, chunk_rows: int = CHUNK_ROWS, keys: list[str] | None = None):
-    """Number rows per series and cut them into chunks with history copies.
-
-    Returns the rows, their :class:`Series`, and whether any series spans
-    more than one chunk (when none does, running totals need no carry).
-    """
+    """Rows numbered per series and cut into chunks with history copies, and their :class:`Series`."""
     keys = keys or ["symbol"]
-    numbered, longest = number_rows_with_longest(bars, keys)
-    seg = segment(numbered, back=back, ahead=ahead, chunk_rows=chunk_rows)
-    return seg, Series(part=[*keys, "chunk"], order="seq", multi_chunk=longest > chunk_rows)
+    seg = segment(number_rows(bars, keys), back=back, ahead=ahead, chunk_rows=chunk_rows)
+    return seg, Series(part=[*keys, "chunk"], order="seq")
 
 
 def with_obv(df: DataFrame, s: Series) -> DataFrame:
@@ -91,8 +86,6 @@ def with_obv(df: DataFrame, s: Series) -> DataFrame:
     df = win.obv_step(df, s)
     own_step = F.when(F.col("own"), F.col("_obv_step")).otherwise(F.lit(0.0))
     df = df.withColumn("_obv_local", F.sum(own_step).over(s.running()))
-    if not s.multi_chunk:
-        return df.withColumn("obv", F.col("_obv_local")).drop("_obv_step", "_obv_local")
     totals = df.filter("own").groupBy(*s.part).agg(F.sum("_obv_step").alias("_obv_total"))
     earlier = Window.partitionBy(*part).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*s.part, F.coalesce(F.sum("_obv_total").over(earlier), F.lit(0.0)).alias("_obv_carry"))

@@ -9,12 +9,22 @@ L2 logistic regression.
 
 from __future__ import annotations
 
+import math
+import os
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +34,23 @@ from barlytics.operators import metrics as mt
 from barlytics.operators import splits as sp
 from barlytics.plans.features import FULL_FEATURES, feature_table
 from barlytics.plans.ingest import clean_bar_table
+from barlytics.session import shared_dir
 from barlytics.sources.bars import OHLCV
 from barlytics.plans.signals import predicted
 
 SEED = 42
+ROWS_PER_FIT_TASK = 50_000
 FEATURES = list(FULL_FEATURES)
 
 
+MODEL_CLASSES = {
+    "random_forest": RandomForestClassificationModel,
+    "gradient_boosting": GBTClassificationModel,
+    "gradient_boosting_deep": GBTClassificationModel,
+    "logistic_regression": LogisticRegressionModel,
+}
+
+
 @dataclass(frozen=True)
 class Candidate:
     """A named classifier factory; ``make(n_train)`` builds the estimator."""
@@ -98,13 +118,23 @@ def score_rows(model: Model, stats, name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def fit_and_score(train: DataFrame, test: DataFrame, cand: Candidate) -> tuple[Model, DataFrame, list]:
-    """Fit on ``train`` (scaled with its own statistics) and score ``test``."""
+def fit(train: DataFrame, cand: Candidate) -> tuple[Model, list]:
+    """Fit on ``train``, scaled with its own statistics; return the model and those statistics.
+
+    Every tree level is a pass over the rows in which each partition sends statistics of all open nodes, often
+    far more than its rows. So the number of partitions follows the number of rows.
+    """
     stats = sp.scaling_stats(train, FEATURES)
-    tr = design(train, stats).persist()
-    n = tr.count()
-    model = cand.make(n).fit(tr)
-    tr.unpersist()
+    n = train.count()
+    rows = design(train, stats).coalesce(max(1, math.ceil(n / ROWS_PER_FIT_TASK))).persist()
+    model = cand.make(n).fit(rows)
+    rows.unpersist()
+    return model, stats
+
+
+def fit_and_score(train: DataFrame, test: DataFrame, cand: Candidate) -> tuple[Model, DataFrame, list]:
+    """Fit on ``train`` and score ``test`` under the same scaling."""
+    model, stats = fit(train, cand)
     return model, score_rows(model, stats, cand.name, test), stats
 
 
@@ -165,13 +195,36 @@ def compare(train: DataFrame, test: DataFrame, names: list[str]):
     return metrics, allscores, models, best_name
 
 
-def compare_models(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
-    """Fit each candidate on the holdout split and rank them by test metrics."""
+def compare_models(spark: SparkSession, root: str, names: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Fit each candidate on the holdout split and rank them by test metrics.
+
+    Writes the test scores of all candidates and the chosen model with its scaling to ``out_dir``, by default
+    a new folder on the session's shared storage. A rerun replaces both.
+    """
     train, test = holdout(spark, root)
-    metrics = compare(train, test, names or DEFAULT_CANDIDATES)[0]
+    metrics, scores, models, best = compare(train, test, names or DEFAULT_CANDIDATES)
+    out_dir = out_dir or os.path.join(shared_dir(spark), f"models-{uuid.uuid4().hex}")
+    scores.write.mode("overwrite").partitionBy("model").parquet(os.path.join(out_dir, "scores"))
+    if best:
+        save_model(spark, *models[best], best, out_dir)
     return metrics.select("model", "model_order", "accuracy", "roc_auc", "precision", "recall", "f1_score", "is_best")
 
 
+def save_model(spark: SparkSession, model: Model, stats: list, name: str, out_dir: str) -> None:
+    """Keep a fitted model and its scaling, replacing one saved there before."""
+    model.write().overwrite().save(os.path.join(out_dir, "model"))
+    scaling = spark.createDataFrame([(name, *row) for row in stats], "model string, feature string, mean double, scale double")
+    scaling.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "scaling"))
+
+
+def load_model(spark: SparkSession, out_dir: str) -> tuple[Model, list, str]:
+    """A model kept by :func:`save_model`: the model, its scaling in feature order, and its name."""
+    rows = {r["feature"]: r for r in spark.read.parquet(os.path.join(out_dir, "scaling")).collect()}
+    name = rows[FEATURES[0]]["model"]
+    model = MODEL_CLASSES[name].load(os.path.join(out_dir, "model"))
+    return model, [(f, rows[f]["mean"], rows[f]["scale"]) for f in FEATURES], name
+
+
 def importances(spark: SparkSession, model, name: str, k: int = 15) -> DataFrame:
     """The ``k`` largest feature importances of a fitted tree model; ties by name."""
     values = model.featureImportances.toArray().tolist()
@@ -188,11 +241,7 @@ def top_features(spark: SparkSession, root: str, names: list[str] | None = None)
     for name in names or DEFAULT_CANDIDATES:
         if not CANDIDATES[name].has_importances:
             continue
-        stats = sp.scaling_stats(train, FEATURES)
-        tr = design(train, stats).persist()
-        model = CANDIDATES[name].make(tr.count()).fit(tr)
-        tr.unpersist()
-        part = importances(spark, model, name)
+        part = importances(spark, fit(train, CANDIDATES[name])[0], name)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -202,24 +251,24 @@ def walk_forward(
 ) -> DataFrame:
     """Refit scaler and classifier per expanding fold; score each fold's decision rows.
 
-    Fold ``k`` trains on each symbol's positions up to ``t0 + every*k - 1``
-    (less ``purge``), pooled over symbols, and scores fold ``k``'s decision
-    rows. Folds are independent fits, so up to ``parallel`` of them run at
-    once as concurrent Spark jobs; their number is the longest test span
-    divided by ``every``, independent of the number of symbols.
+    Fold ``k`` trains on positions up to ``t0 + every*k - 1`` (less ``purge``)
+    of all symbols that have decision rows in the fold, and scores those rows.
+    Folds are independent fits, so up to ``parallel`` of them run at once as
+    concurrent Spark jobs; their number is the longest test span divided by
+    ``every``, independent of the number of symbols.
     """
-    folds = sp.walk_forward_folds(rows, every=every).persist()
-    numbered = sp.positions(rows)
-    k_max = folds.agg(F.max("fold")).first()[0]
+    numbered = sp.positions(rows).persist()
+    last = F.col("n") - 1 - sp.HORIZON
+    k_max = numbered.where(F.col("t0") <= last).agg(F.max(F.floor((last - F.col("t0")) / every))).first()[0]
     if k_max is None:
         return None
 
     def fold(k: int) -> DataFrame:
-        limit = F.col("t0") + F.lit(every * k) - 1 - F.lit(purge)
-        train = numbered.filter(F.col("position") <= limit)
-        test_keys = folds.filter(F.col("fold") == k).select("symbol", "ts", "fold")
-        test = rows.join(test_keys, ["symbol", "ts"])
-        return fit_and_score(train, test, CANDIDATES[name])[1].join(test_keys, ["symbol", "ts"])
+        start = F.col("t0") + every * k
+        taking_part = numbered.where(start <= last)
+        train = taking_part.where(F.col("position") <= start - 1 - purge)
+        test = taking_part.where((F.col("position") >= start) & (F.col("position") < start + every) & (F.col("position") <= last))
+        return fit_and_score(train, test, CANDIDATES[name])[1].withColumn("fold", F.lit(k))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         parts = list(pool.map(fold, range(int(k_max) + 1)))

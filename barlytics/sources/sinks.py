@@ -18,14 +18,22 @@ from pyspark.sql import functions as F
 from barlytics.session import checkpoint_dir
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
     """The session's checkpoint folder; ``default`` is used only when none is set."""
     current = checkpoint_dir(spark)
@@ -52,7 +60,6 @@ def upsert(
     partitions are read only where ``new_rows`` has rows.
     """
     ensure_checkpoint_dir(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     merged = new_rows
     if path_exists(spark, path):
         stored = spark.read.parquet(path)
@@ -68,14 +75,13 @@ def upsert(
         .select(*new_rows.columns)
     )
     latest = latest.checkpoint(eager=True)
-    latest.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
     return latest
 
 
 def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions present in ``rows``; others stay as they are."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
 
 
 def append_only(rows: DataFrame, path: str) -> None:
