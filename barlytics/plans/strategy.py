@@ -34,6 +34,7 @@ from barlytics.operators.trades import (
     stitch_chunks,
 )
 from barlytics.plans.signals import scored_signals
+from barlytics.sources.sinks import write_new
 from barlytics.sources.tables import strategy_grid
 
 MAX_STRATEGIES = 10_000
@@ -256,13 +257,17 @@ def select_trades(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def trade_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Money, units and outcome of each trade, compounding per (model, symbol, strategy)."""
-    return _backtest(spark, root).trades().select(*LEDGER_COLUMNS)
+def trade_ledger(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Money, units and outcome of each trade, compounding per (model, symbol, strategy).
 
+    The trades are written to a new table ``trade_ledger`` below ``out_dir`` and returned from there.
+    """
+    return write_new(spark, _backtest(spark, root).trades().select(*LEDGER_COLUMNS), "trade_ledger", out_dir)
 
-def equity_curve(spark: SparkSession, root: str) -> DataFrame:
-    return _backtest(spark, root).equity().select(*KEYS, "ts", "portfolio_value")
+
+def equity_curve(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Account value on each decision row, written to a new table ``equity_curve`` below ``out_dir``."""
+    return write_new(spark, _backtest(spark, root).equity().select(*KEYS, "ts", "portfolio_value"), "equity_curve", out_dir)
 
 
 def cumulative_return(spark: SparkSession, root: str) -> DataFrame:

@@ -11,11 +11,12 @@ and a rerun with the same input writes the same rows.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.session import checkpoint_dir
+from barlytics.session import checkpoint_dir, shared_dir
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -84,6 +85,17 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partit
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
 
 
+def write_new(spark: SparkSession, rows: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``rows`` as the table ``name`` below ``out_dir`` and return that table.
+
+    Without ``out_dir``, a new folder on the session's shared storage is used. A table that is already there is
+    never touched: Spark raises an error instead, so a rerun can neither repeat rows nor lose any.
+    """
+    path = os.path.join(out_dir or os.path.join(shared_dir(spark), f"tables-{uuid.uuid4().hex}"), name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def append_only(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 

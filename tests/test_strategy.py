@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from barlytics.plans import strategy as T
@@ -245,3 +246,12 @@ def test_chunked_intraday_series(spark):
     np.testing.assert_allclose(chunked.capital_after, whole.capital_after, rtol=1e-9)
     # Trades cross chunk boundaries of the chunk size actually used.
     assert ((whole.entry_row // span) != (whole.exit_row // span)).any()
+
+
+def test_trades_and_equity_are_written_once(spark, odd, tmp_path):
+    for table in (T.trade_ledger, T.equity_curve):
+        rows = table(spark, odd, str(tmp_path)).count()
+        assert spark.read.parquet(str(tmp_path / table.__name__)).count() == rows
+        with pytest.raises(AnalysisException):
+            table(spark, odd, str(tmp_path))
+        assert spark.read.parquet(str(tmp_path / table.__name__)).count() == rows
