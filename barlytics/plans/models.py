@@ -34,12 +34,14 @@ from barlytics.operators import metrics as mt
 from barlytics.operators import splits as sp
 from barlytics.plans.features import FULL_FEATURES, feature_table
 from barlytics.plans.ingest import clean_bar_table
-from barlytics.session import shared_dir
+from barlytics.session import keep, shared_dir
 from barlytics.sources.bars import OHLCV
 from barlytics.plans.signals import predicted
 
 SEED = 42
 ROWS_PER_FIT_TASK = 50_000
+#: Fits that run at once at most; each keeps its growing model on the driver.
+MAX_PARALLEL_FITS = 16
 FEATURES = list(FULL_FEATURES)
 
 
@@ -144,7 +146,7 @@ def holdout(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     The clean rows are persisted once: the split, the scaling statistics and
     every MLlib pass read them again.
     """
-    rows = sp.holdout_split(clean_rows(spark, root).persist())
+    rows = sp.holdout_split(keep(clean_rows(spark, root)))
     return rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
 
 
@@ -179,7 +181,7 @@ def compare(train: DataFrame, test: DataFrame, names: list[str]):
     allscores = scores[0]
     for sc in scores[1:]:
         allscores = allscores.unionByName(sc)
-    allscores = allscores.persist()
+    allscores = keep(allscores)
     metrics = mt.classification_metrics(allscores, ["model"]).join(mt.roc_auc(allscores, ["model"]), "model")
     order = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(CANDIDATES[n].order))])
     metrics = metrics.withColumn("model_order", order[F.col("model")])
@@ -247,17 +249,18 @@ def top_features(spark: SparkSession, root: str, names: list[str] | None = None)
 
 
 def walk_forward(
-    rows: DataFrame, name: str = "random_forest", every: int = 30, purge: int = 0, parallel: int = 4
+    rows: DataFrame, name: str = "random_forest", every: int = 30, purge: int = 0, parallel: int | None = None
 ) -> DataFrame:
     """Refit scaler and classifier per expanding fold; score each fold's decision rows.
 
     Fold ``k`` trains on positions up to ``t0 + every*k - 1`` (less ``purge``)
     of all symbols that have decision rows in the fold, and scores those rows.
     Folds are independent fits, so up to ``parallel`` of them run at once as
-    concurrent Spark jobs; their number is the longest test span divided by
+    concurrent Spark jobs, by default one per core of the cluster up to
+    ``MAX_PARALLEL_FITS``; their number is the longest test span divided by
     ``every``, independent of the number of symbols.
     """
-    numbered = sp.positions(rows).persist()
+    numbered = keep(sp.positions(rows))
     last = F.col("n") - 1 - sp.HORIZON
     k_max = numbered.where(F.col("t0") <= last).agg(F.max(F.floor((last - F.col("t0")) / every))).first()[0]
     if k_max is None:
@@ -270,7 +273,8 @@ def walk_forward(
         test = taking_part.where((F.col("position") >= start) & (F.col("position") < start + every) & (F.col("position") <= last))
         return fit_and_score(train, test, CANDIDATES[name])[1].withColumn("fold", F.lit(k))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+    parallel = parallel or min(MAX_PARALLEL_FITS, rows.sparkSession.sparkContext.defaultParallelism)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
         parts = list(pool.map(fold, range(int(k_max) + 1)))
     out = parts[0]
     for part in parts[1:]:
@@ -280,7 +284,7 @@ def walk_forward(
 
 def walk_forward_scores(spark: SparkSession, root: str, name: str = "random_forest", every: int = 30, purge: int = 0) -> DataFrame:
     """Walk-forward scores of the clean rows; the rows are persisted once for all folds."""
-    return walk_forward(clean_rows(spark, root).persist(), name, every, purge)
+    return walk_forward(keep(clean_rows(spark, root)), name, every, purge)
 
 
 def clean_feature_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +302,7 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """'train' or 'test' per clean row; test is the latest fifth of distinct bar times."""
-    return sp.holdout_split(clean_rows(spark, root).persist()).select("symbol", "ts", "split")
+    return sp.holdout_split(keep(clean_rows(spark, root))).select("symbol", "ts", "split")
 
 
 def split_summary(spark: SparkSession, root: str) -> DataFrame:

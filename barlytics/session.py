@@ -10,7 +10,8 @@ from __future__ import annotations
 import re
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,6 +32,16 @@ def build_session(master: str = "local[*]", app: str = "barlytics", conf: dict[s
     return builder.getOrCreate()
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Cache ``df`` in as many partitions as its rows fill.
+
+    Unless told otherwise, Spark caches every shuffle partition of a plan, also the empty ones, and each later
+    pass over the rows pays for a task per partition.
+    """
+    df.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session names, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)
