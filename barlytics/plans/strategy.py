@@ -244,10 +244,9 @@ def _backtest(spark: SparkSession, root: str) -> Backtest:
 def entry_signals(spark: SparkSession, root: str) -> DataFrame:
     """Decision rows where each strategy would open a long position."""
     bt = _backtest(spark, root)
-    dec = with_grid(bt.decisions.select(*SERIES, "ts", "p_up", "close", "prediction"), bt.strats)
-    return dec.filter((F.col("prediction") == 1) & (F.col("p_up") >= F.col("confidence_threshold"))).select(
-        *KEYS, "ts", "p_up", "close"
-    )
+    willing = F.filter(_grid_array(bt.strats), lambda s: F.col("p_up") >= s["confidence_threshold"])
+    rising = bt.decisions.filter(F.col("prediction") == 1).withColumn("_st", F.explode(willing))
+    return rising.select(*SERIES, "_st.strategy_id", "ts", "p_up", "close")
 
 
 def select_trades(spark: SparkSession, root: str) -> DataFrame:
