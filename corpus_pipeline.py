@@ -7,7 +7,7 @@ storage and read back, so a lost executor repeats no earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlytics.llm import decontaminate, language, lines, mixing, simhash
@@ -20,11 +20,21 @@ MIN_LANGUAGE_SCORE = 0.15
 MIN_JUDGED_CHARS = 50
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """(``id``, ``text``, ``row``): each document with what names it.
+
+    A document without an id goes by its text, under a number above all ids.
+    """
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return docs.select(F.coalesce("doc_id", by_text).alias("id"), "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those unlike every language of the labelled documents."""
     found = language.predicted_language(F.col("text"), language.learn_prototypes(docs))
-    unlike_all = (F.col("found.score") < MIN_LANGUAGE_SCORE) & (F.length("text") >= MIN_JUDGED_CHARS)
-    return docs.withColumn("found", found).where((F.col("found.lang") != language.UNDETERMINED) & ~unlike_all).select(*docs.columns)
+    unlike_all = (F.col("found.score") < MIN_LANGUAGE_SCORE) & (F.length("row.text") >= MIN_JUDGED_CHARS)
+    judged = keyed(docs).select("row", found.alias("found"))
+    return judged.where((F.col("found.lang") != language.UNDETERMINED) & ~unlike_all).select("row.*")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,15 +43,18 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    first = simhash.near_duplicates(docs, shingle_words=4).where("id = component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keeps the document with the smallest id of each group of near duplicates, and of repeated rows only one."""
+    rows = keyed(docs).withColumn("content", F.xxhash64("text"))
+    first = simhash.near_duplicates(rows, "id", shingle_words=4).where("id = component_id").select("id").distinct()
+    repeat = F.row_number().over(Window.partitionBy("id", "content").orderBy("id"))
+    return rows.join(first, "id", "left_semi").select("row", repeat.alias("repeat")).where("repeat = 1").select("row.*")
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark."""
-    leaks = decontaminate.find_test_items(docs, read_table(spark, sf_dir, "benchmark", ["item_id", "text"]))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = keyed(docs)
+    leaks = decontaminate.find_test_items(rows, read_table(spark, sf_dir, "benchmark", ["item_id", "text"]), id_col="id")
+    return rows.join(leaks.select(F.col("doc_id").alias("id")).distinct(), "id", "left_anti").select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -86,3 +86,31 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, make):
         if at < len(corpus_pipeline.STAGES) - 1:
             assert out.schema.names == docs.schema.names and 0 < out.count() <= docs.count()
             docs = out
+
+
+def test_pipeline_stages_on_rows_without_id_repeats_and_clashing_columns(spark, make):
+    import corpus_pipeline
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.001")
+    item = spark.read.parquet(f"{root}/benchmark.parquet").where("length(text) > 60").orderBy("item_id").first()["text"]
+    docs = spark.read.parquet(f"{root}/documents.parquet").where("text is not null and length(text) > 200").orderBy("doc_id").limit(40)
+    leak = docs.limit(1).withColumns({"doc_id": F.lit(None).cast("long"), "text": F.concat("text", F.lit(" " + item))})
+    nameless = docs.where(F.length("text") > 400).limit(1).withColumns({"doc_id": F.lit(None).cast("long"), "text": F.reverse("text")})
+    docs = docs.unionByName(docs.limit(3)).unionByName(nameless).unionByName(nameless).unionByName(leak)
+    for name in ("found", "row", "id", "content", "repeat", "page", "copy"):
+        docs = docs.withColumn(name, F.lit(name))
+    docs = spark.createDataFrame(docs.collect(), docs.schema)
+    stages = dict(corpus_pipeline.STAGES)
+
+    known = stages["known language"](spark, docs, root)
+    assert known.columns == docs.columns and {r["found"] for r in known.collect()} == {"found"}
+
+    first = stages["near duplicates"](spark, docs, root)
+    kept = Counter(first.select("doc_id", "text").collect())
+    assert first.columns == docs.columns and set(kept.values()) == {1}
+    assert nameless.select("doc_id", "text").first() in kept
+
+    clean = stages["test items"](spark, docs, root).collect()
+    assert not [r for r in clean if item in r["text"]]
+    assert sum(r["doc_id"] is None for r in clean) == 2
