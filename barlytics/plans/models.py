@@ -65,8 +65,9 @@ class Candidate:
 
 def _forest(n: int) -> RandomForestClassifier:
     # A node needs 10 rows to split: with both children at least 5 rows, no smaller node is split.
+    # With cached node ids a level need not walk every row down all trees from their roots again.
     return RandomForestClassifier(
-        numTrees=200, maxDepth=10, minInstancesPerNode=5, featureSubsetStrategy="sqrt", seed=SEED,
+        numTrees=200, maxDepth=10, minInstancesPerNode=5, featureSubsetStrategy="sqrt", seed=SEED, cacheNodeIds=True,
         featuresCol="features", labelCol="label",
     )
 
