@@ -68,6 +68,7 @@ def _forest(n: int) -> RandomForestClassifier:
     # With cached node ids a level need not walk every row down all trees from their roots again.
     return RandomForestClassifier(
         numTrees=200, maxDepth=10, minInstancesPerNode=5, featureSubsetStrategy="sqrt", seed=SEED, cacheNodeIds=True,
+        maxMemoryInMB=32,  # several fits may share a heap
         featuresCol="features", labelCol="label",
     )
 
