@@ -4,9 +4,10 @@ Menus, notices and licence lines stand on a large share of a site's pages; text
 For each site, the number of pages that contain a line is divided by the site's number of pages. Lines
 above the ratio are boilerplate and are dropped from every page of that site.
 
-Copies of a whole page count as one page, since a page that is often copied is no boilerplate. At most
-lines-per-page / ratio lines of a site can exceed the ratio, so each site's list is short and
-travels to its pages as one array.
+Copies of a page, exact or near, count as one page, since a page that is often copied is no boilerplate.
+A page is a near copy if most of its text stands on many pages, apart from lines that nearly all pages of
+the site have: a short story below a long notice is no copy. At most lines-per-page / ratio lines of a
+site can exceed the ratio, so each site's list is short and travels to its pages as one array.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from barlytics.llm.storage import stored
 MAX_RATIO = 0.02
 #: Pages that must hold a line before it can be boilerplate, so that small sites keep their text.
 MIN_PAGES = 10
+#: Share of a page's characters in lines that stand on many pages, from which the page is a near copy.
+COPIED_SHARE = 0.75
+#: Share of a site's pages from which a line belongs to the site's frame and makes no page a copy.
+FRAME_RATIO = 0.9
 
 
 def line_key(line: Column) -> Column:
@@ -27,14 +32,39 @@ def line_key(line: Column) -> Column:
     return F.unhex(F.md5(F.trim(line)))
 
 
+def characters(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0), lambda total, x: total + x["size"])
+
+
+def repeated_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """(``site``, ``repeated``, ``frame``): keys of lines above the ratio if near copies count one by one, and of those on nearly all pages."""
+    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
+    lines = pages.select("site", "page", F.explode("lines.key").alias("line"))
+    counts = lines.distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("with_line"))
+    counts = counts.where(F.col("with_line") >= min_pages)
+    often = counts.join(totals, counts["site"].eqNullSafe(totals["site"])).where(F.col("with_line") > max_ratio * F.col("pages"))
+    frame = F.when(F.col("with_line") > FRAME_RATIO * F.col("pages"), F.col("line"))
+    return often.groupBy(counts["site"]).agg(F.collect_list("line").alias("repeated"), F.collect_list(frame).alias("frame"))
+
+
 def boilerplate(docs: DataFrame, text_col: str, site_col: str, max_ratio: float, min_pages: int) -> DataFrame:
     """(``site``, ``common``): keys of the lines of each site that exceed the ratio."""
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    pages = docs.select(F.col(f"`{site_col}`").alias("site"), F.unhex(F.md5(text)).alias("page"), text.alias("text"))
-    first = pages.select("site", "page").distinct()
-    totals = first.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
-    lines = pages.select("site", "page", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line"))
-    counts = lines.distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("with_line"))
+    lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x) != "")
+    lines = F.array_distinct(F.transform(lines, lambda x: F.struct(line_key(x).alias("key"), F.length(F.trim(x)).alias("size"))))
+    pages = docs.select(F.col(f"`{site_col}`").alias("site"), F.unhex(F.md5(text)).alias("page"), lines.alias("lines"))
+    often = stored(repeated_lines(pages, max_ratio, min_pages), "repeated-lines").withColumnRenamed("site", "of")
+    pages = pages.join(often, F.col("site").eqNullSafe(F.col("of")), "left")
+    found = F.filter("lines", lambda x: F.array_contains("repeated", x["key"]))
+    pages = pages.select("site", "page", "lines", "frame", found.alias("found"))
+    copied = F.filter("found", lambda x: ~F.array_contains("frame", x["key"]))
+    framed = characters(F.col("found")) - characters(F.col("copied"))
+    pages = pages.withColumn("copied", copied).withColumn("own", characters(F.col("lines")) - framed)
+    # Near copies share most lines, so the least key among them is nearly always the same.
+    one = F.when(characters(F.col("copied")) >= COPIED_SHARE * F.col("own"), F.array_min("copied.key"))
+    pages = stored(pages.select("site", F.coalesce(one, "page").alias("page"), F.col("found.key").alias("found")).distinct(), "pages-without-copies")
+    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
+    counts = pages.select("site", "page", F.explode("found").alias("line")).distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("with_line"))
     counts = counts.where(F.col("with_line") >= min_pages)
     common = counts.join(totals, counts["site"].eqNullSafe(totals["site"])).where(F.col("with_line") > max_ratio * F.col("pages"))
     return common.groupBy(counts["site"]).agg(F.collect_list("line").alias("common"))

@@ -150,3 +150,18 @@ def test_boilerplate_lines_go_from_their_site_only(make, odd_docs):
     assert [got[i] for i in (23, 24, 25, 26)] == [(None, 0), ("", 0), (menu, 0), (menu, 0)]
     assert drop_boilerplate_lines(odd_docs).count() == odd_docs.count()
     assert drop_boilerplate_lines(docs.limit(0)).count() == 0
+
+
+def test_near_copies_keep_the_passage_they_share(make):
+    """Groups of pages that differ in one line, at one place or at any, beside pages with a menu; all text is made up."""
+    passage = [prose(50 + i, 9) for i in range(8)]
+    changed = lambda i, at: "\n".join([*passage[:at], prose(900 + i, 9), *passage[at + 1 :]])
+    menu = "Home\nNews\nContact"
+    stories = [f"{menu}\n{prose(2000 + i, 9)}" for i in range(60)]
+    for place in (lambda i: 4, lambda i: i % 8):
+        copies = [changed(i, place(i)) for i in range(30)]
+        for top in ("", menu + "\n"):
+            texts = [top + c for c in copies] + stories
+            got = {r.doc_id: r.text for r in drop_boilerplate_lines(make(texts), max_ratio=0.1).collect()}
+            assert [got[i] for i in range(30)] == copies
+            assert [got[i] for i in range(30, 90)] == [s.removeprefix(menu + "\n") for s in stories]
