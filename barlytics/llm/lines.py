@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from barlytics.llm.storage import stored
 
 #: Share of a site's pages from which a line counts as boilerplate.
-MAX_RATIO = 0.02
-#: Pages that must hold a line before it can be boilerplate, so that small sites keep their text.
-MIN_PAGES = 10
+MAX_RATIO = 0.05
+#: Pages that must hold a line before it can be boilerplate, so that two chance repeats on a small site stay.
+MIN_PAGES = 3
 #: Share of a page's characters in lines that stand on many pages, from which the page is a near copy.
 COPIED_SHARE = 0.75
 #: Share of a site's pages from which a line belongs to the site's frame and makes no page a copy.

@@ -165,3 +165,14 @@ def test_near_copies_keep_the_passage_they_share(make):
             got = {r.doc_id: r.text for r in drop_boilerplate_lines(make(texts), max_ratio=0.1).collect()}
             assert [got[i] for i in range(30)] == copies
             assert [got[i] for i in range(30, 90)] == [s.removeprefix(menu + "\n") for s in stories]
+
+
+def test_the_same_share_of_pages_is_boilerplate_on_small_and_large_sites(make):
+    """Sites of 9 to 600 pages with a menu on all, a notice on a tenth, and a line that two pages have by chance."""
+    sizes = {"a": 9, "b": 50, "c": 600}
+    pages = [(site, i, prose(10_000 * n + i, 12)) for n, (site, size) in enumerate(sizes.items()) for i in range(size)]
+    has_notice = lambda site, i: sizes[site] >= 50 and i % 10 == 0
+    texts = ["\n".join(["Home", *["Notice"] * has_notice(site, i), story, *["by chance"] * (i < 2)]) for site, i, story in pages]
+    expected = ["\n".join([story, *["by chance"] * (i < 2)]) for _, i, story in pages]
+    got = {r.doc_id: r.text for r in drop_boilerplate_lines(make(texts, source=[site for site, _, _ in pages])).collect()}
+    assert [got[i] for i in range(len(pages))] == expected
