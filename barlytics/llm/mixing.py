@@ -2,9 +2,9 @@
 
 A source's repetition rate is the number of rows it should have in the mix, divided by the number it
 has. Each document is repeated as often as a Poisson distribution with that mean says, inverted at a
-uniform number hashed from the document's id and a seed. The expected mix meets the weights, documents
-are drawn independently of each other, and the same seed gives the same mix on any cluster. The mix is
-then dealt to partitions and ordered within them by a second hash.
+uniform number hashed from a seed and the document's id, or its text if it has no id. The expected mix
+meets the weights, documents are drawn independently of each other, and the same seed gives the same mix
+on any cluster. The mix is then dealt to partitions and ordered within them by a second hash.
 """
 
 from __future__ import annotations
@@ -51,22 +51,30 @@ def repetition_rates(docs: DataFrame, source_col: str, weights: dict[str, float]
 
 
 def mix_sources(
-    docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", weights: dict[str, float] | None = None, smoothing: float = SMOOTHING, size: float = 1.0, seed: int = 7
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+    weights: dict[str, float] | None = None,
+    smoothing: float = SMOOTHING,
+    size: float = 1.0,
+    seed: int = 7,
+    text_col: str = "text",
 ) -> DataFrame:
     """``docs`` repeated to the target weights, with the number of each copy in ``copy``, in random order.
 
     ``weights`` maps sources to their shares of the mix, in any unit; without it, shares are source
     sizes to the power ``smoothing``. ``size`` is the size of the mix relative to ``docs``. Rows without a
     source form a source of their own, with weight zero under given ``weights``. Rows with equal ids are
-    repeated equally often. A column named ``copy`` is replaced.
+    repeated equally often, and so are rows without an id that have equal texts. A column named ``copy`` is replaced.
     """
     keep = [c for c in docs.columns if c != "copy"]
     rates = repetition_rates(docs, source_col, weights, smoothing, size)
     table = stored(rates.select("source", poisson_table(F.col("rate")).alias("table")), "repetition-rates")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"))
+    by_text = F.when(F.col(f"`{id_col}`").isNull(), F.xxhash64(F.col(f"`{text_col}`")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), by_text.alias("by_text"))
     rows = rows.join(table, F.col(f"row.`{source_col}`").eqNullSafe(F.col("source")))
-    own = F.col(f"row.`{id_col}`")
-    times = F.size(F.filter("table", lambda p: p <= uniform(own, F.lit(seed))))
-    copies = rows.withColumn("times", times).where("times > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
-    order = F.xxhash64(own, F.col("copy"), F.lit(seed + 1))
+    name = [F.col(f"row.`{id_col}`"), F.col("by_text")]  # one of them is NULL, which the hash skips
+    times = F.size(F.filter("table", lambda p: p <= uniform(*name, F.lit(seed))))
+    copies = rows.withColumn("times", times).where("times > 0").select("row", "by_text", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
+    order = F.xxhash64(*name, F.col("copy"), F.lit(seed + 1))
     return copies.withColumn("order", order).repartition("order").sortWithinPartitions("order").select("row.*", "copy")

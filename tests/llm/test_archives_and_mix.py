@@ -73,6 +73,15 @@ def test_mix_meets_target_weights(make):
     assert mix_sources(make([None, "", "x", "x"], doc_id=[1, 1, None, 2])).columns[-1] == "copy"
 
 
+def test_documents_without_id_are_drawn_one_by_one(make):
+    docs = make([f"text {i}" for i in range(4000)], doc_id=[None] * 4000)
+    for size in (0.5, 1.0, 3.0):
+        got = mix_sources(docs, size=size)
+        texts = Counter(r.text for r in got.collect())
+        assert abs(sum(texts.values()) - 4000 * size) < 5 * (4000 * size) ** 0.5
+        assert abs(len(texts) - 4000 * (1 - math.exp(-size))) < 5 * 4000**0.5
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, make):
     import corpus_pipeline
     from tests.conftest import data_dir
