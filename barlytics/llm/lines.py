@@ -75,8 +75,7 @@ def drop_boilerplate_lines(
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text, and their number in ``lines_dropped``.
 
-    A page on which every line is boilerplate keeps its text: it is a copy of a common page, which is for
-    de-duplication to judge. Blank lines stay. NULL texts stay NULL. Pages without a site are one site of
+    A page on which every line is boilerplate stays, with no text but its blank lines. NULL texts stay NULL. Pages without a site are one site of
     their own. A column named ``lines_dropped`` is replaced.
     """
     keep = [c for c in docs.columns if c != "lines_dropped"]
@@ -86,7 +85,7 @@ def drop_boilerplate_lines(
     lines = F.split(F.col(f"row.`{text_col}`"), "\n")
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("common", line_key(x)))
     rows = rows.withColumn("kept", F.when(F.col("common").isNotNull(), kept))
-    some = F.exists("kept", lambda x: F.trim(x) != "")
+    some = F.col("kept").isNotNull()
     text = F.when(some, F.array_join("kept", "\n")).otherwise(F.col(f"row.`{text_col}`")).alias(text_col)
     dropped = F.when(some, F.size(lines) - F.size("kept")).otherwise(0).alias("lines_dropped")
     return rows.select(*[text if c == text_col else F.col(f"row.`{c}`") for c in keep], dropped)

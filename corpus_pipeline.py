@@ -38,8 +38,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes out lines that a source repeats on many documents; no document goes."""
-    return lines.drop_boilerplate_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Takes out lines that a source repeats on many documents, and documents that held nothing else."""
+    rest = lines.drop_boilerplate_lines(docs).where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"[^ \n]"))
+    return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -123,3 +123,11 @@ def test_pipeline_stages_on_rows_without_id_repeats_and_clashing_columns(spark,
     clean = stages["test items"](spark, docs, root).collect()
     assert not [r for r in clean if item in r["text"]]
     assert sum(r["doc_id"] is None for r in clean) == 2
+
+
+def test_pipeline_drops_documents_of_boilerplate_only(spark, make):
+    import corpus_pipeline
+
+    docs = make([*[f"Home\nstory {i}\n\nImprint" for i in range(20)], "Home\n\nImprint", "", None])
+    out = corpus_pipeline.without_boilerplate(spark, docs, "")
+    assert {r.doc_id: r.text for r in out.collect()} == {**{i: f"story {i}\n" for i in range(20)}, 21: "", 22: None}

@@ -147,7 +147,7 @@ def test_boilerplate_lines_go_from_their_site_only(make, odd_docs):
     got = {r.doc_id: (r.text, r.lines_dropped) for r in out.collect()}
     assert got[0] == (f"story 0 of a\n\n{other}", 1) and got[5] == ("story 5 of a\n\n5", 1)
     assert got[20] == (texts[20], 0)
-    assert [got[i] for i in (23, 24, 25, 26)] == [(None, 0), ("", 0), (menu, 0), (menu, 0)]
+    assert [got[i] for i in (23, 24, 25, 26)] == [(None, 0), ("", 0), ("", 1), ("", 1)]
     assert drop_boilerplate_lines(odd_docs).count() == odd_docs.count()
     assert drop_boilerplate_lines(docs.limit(0)).count() == 0
 
