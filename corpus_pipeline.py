@@ -14,10 +14,10 @@ from barlytics.llm import decontaminate, language, lines, mixing, simhash
 from barlytics.llm.storage import stored
 from barlytics.sources.tables import read_table
 
-#: Cosine with the nearest language below which a text is no prose of any known language, and the length from
-#: which that can be told: the profile of a few words is far from any language's.
+#: Cosine with the nearest language below which a text is no prose of any known language. It is lower in proportion
+#: for texts with fewer trigrams than the second number: the profile of a few words is far from any language's.
 MIN_LANGUAGE_SCORE = 0.15
-MIN_JUDGED_CHARS = 50
+JUDGED_TRIGRAMS = 50
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those unlike every language of the labelled documents."""
     found = language.predicted_language(F.col("text"), language.learn_prototypes(docs))
-    unlike_all = (F.col("found.score") < MIN_LANGUAGE_SCORE) & (F.length("row.text") >= MIN_JUDGED_CHARS)
+    trigrams = F.length(F.trim(F.regexp_replace("row.text", r"\P{L}+", " ")))
+    unlike_all = F.col("found.score") < MIN_LANGUAGE_SCORE * F.least(F.lit(1.0), trigrams / JUDGED_TRIGRAMS)
     judged = keyed(docs).select("row", found.alias("found"))
     return judged.where((F.col("found.lang") != language.UNDETERMINED) & ~unlike_all).select("row.*")
 

@@ -131,3 +131,17 @@ def test_pipeline_drops_documents_of_boilerplate_only(spark, make):
     docs = make([*[f"Home\nstory {i}\n\nImprint" for i in range(20)], "Home\n\nImprint", "", None])
     out = corpus_pipeline.without_boilerplate(spark, docs, "")
     assert {r.doc_id: r.text for r in out.collect()} == {**{i: f"story {i}\n" for i in range(20)}, 21: "", 22: None}
+
+
+def test_pipeline_judges_short_texts_by_their_trigrams(spark):
+    import corpus_pipeline
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.01")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    short = docs.where("length(text) < 50 and text rlike '[a-z]'")
+    foreign = ["Погода сегодня очень хорошая.", "Ο καιρός είναι καλός σήμερα."]
+    added = short.limit(1).select(*[F.explode(F.array(*map(F.lit, foreign))).alias(c) if c == "text" else F.lit(None).cast(t).alias(c) for c, t in docs.dtypes])
+    kept = Counter(r.text for r in corpus_pipeline.known_language(spark, docs.unionByName(added), root).where("length(text) < 50").collect())
+    assert not set(foreign) & set(kept)
+    assert short.count() > 5 and all(r.text in kept for r in short.collect())
