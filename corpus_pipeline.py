@@ -53,9 +53,10 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold an item of the benchmark."""
+    """Drops documents that hold an item of the benchmark, unless it is so short that it occurs by chance."""
     rows = keyed(docs)
     leaks = decontaminate.find_test_items(rows, read_table(spark, sf_dir, "benchmark", ["item_id", "text"]), id_col="id")
+    leaks = leaks.where(F.col("item_chars") >= decontaminate.MIN_CHARS)
     return rows.join(leaks.select(F.col("doc_id").alias("id")).distinct(), "id", "left_anti").select("row.*")
 
 

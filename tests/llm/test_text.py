@@ -81,13 +81,24 @@ def test_changed_test_items_are_found(make, spark, odd_docs, monkeypatch, block_
             distance = edit_distance_to_passage(own, decontaminate.normalised(text))
             if distance <= int(len(own) * decontaminate.ERROR_RATE):
                 expected.add((d, i, distance))
+        if "aa" in decontaminate.normalised(text).split():
+            expected.add((d, 92, 0))
     found = decontaminate.find_test_items(docs, table).collect()
     assert {(r.doc_id, r.item_id, r.distance) for r in found} == expected
-    assert len(expected) > 20
+    assert len([e for e in expected if e[1] != 92]) > 20
     assert decontaminate.find_test_items(docs, table.limit(0)).count() == 0
     assert decontaminate.find_test_items(docs.limit(0), table).count() == 0
 
 
+def test_short_test_items_match_whole_words_only(make, spark):
+    """Questions and documents are made up."""
+    items = spark.createDataFrame([(1, "What is 7 x 8?"), (2, "Oslo"), (3, "?!")], "item_id long, text string")
+    texts = ["Q: what is 7 X 8", "what is 7 x 80", "what is 7 x 9", "Oslo", "Osloer, in Oslo.", "Osloer", "?!", None]
+    for rate in (decontaminate.ERROR_RATE, 0.2):
+        found = decontaminate.find_test_items(make(texts), items, error_rate=rate).collect()
+        assert sorted(map(tuple, found)) == [(0, 1, 0, 15, 13), (3, 2, 0, 4, 4), (4, 2, 0, 14, 4)]
+
+
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
