@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.functions.exprs import utc_date
 from barlytics.operators.sequence import number_rows
 
 HORIZON = 7
@@ -26,14 +27,31 @@ def complete_rows(features: DataFrame, columns: list[str]) -> DataFrame:
     return features.filter(cond)
 
 
+def holdout_day(per_day: list[tuple], test_size: float) -> tuple:
+    """The day that holds the cutoff, and the cutoff's place among that day's times, newest first.
+
+    ``per_day`` has each day with its number of distinct times.
+    """
+    total = sum(n for _, n in per_day)
+    left = min(total, int(math.ceil(test_size * total)))
+    for day, n in sorted(per_day, reverse=True):
+        if left <= n:
+            break
+        left -= n
+    return day, left
+
+
 def holdout_cutoff(rows: DataFrame, test_size: float = 0.2):
-    """The earliest bar time of the test part: the latest ceil(test_size * m) of m distinct times."""
-    times = rows.select("ts").distinct()
-    m = times.count()
-    if m == 0:
+    """The earliest bar time of the test part: the latest ceil(test_size * m) of m distinct times.
+
+    Times are counted per day, and only those of the cutoff's day are ranked.
+    """
+    times = rows.select("ts").where("ts is not null").distinct().withColumn("day", utc_date("ts"))
+    per_day = [(r["day"], r["count"]) for r in times.groupBy("day").count().collect()]
+    if not per_day:
         return None
-    k = int(math.ceil(test_size * m))
-    newest = times.orderBy(F.col("ts").desc()).limit(k)
+    day, place = holdout_day(per_day, test_size)
+    newest = times.where(F.col("day") == F.lit(day)).orderBy(F.col("ts").desc()).limit(place)
     return newest.agg(F.min("ts")).first()[0]
 
 
