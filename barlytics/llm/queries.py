@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.llm import bpe, decontaminate, exact, language, lines, mixing, pii, simhash, substrings, warc
+from barlytics.llm import bpe, decontaminate, exact, jaccard, language, lines, mixing, pii, simhash, substrings, warc, whitening
 from barlytics.llm.storage import new_path
 from barlytics.sources.tables import read_table
 
@@ -104,3 +104,25 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that its source repeats on many documents."""
     return lines.drop_boilerplate_lines(read_table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number of shingles of every document, and the component of those that share nine tenths of them."""
+    found = jaccard.similar_documents(read_table(spark, root, "documents", ["doc_id", "text"]))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding along the eight main components of all embeddings, with the quality of the fit."""
+    rows, spectrum = whitening.whiten(read_table(spark, root, "embeddings", ["vec_id", "embedding"]), components=8)
+    values = [] if spectrum is None else spectrum.values.tolist()
+    explained = F.array(*[F.lit(v / spectrum.total) for v in values]).cast("array<double>")
+    return rows.select("id", "deviation", F.posexplode("whitened").alias("position", "whitened")).select(
+        F.col("id").alias("vec_id"),
+        (F.col("position") + 1).alias("component"),
+        F.lit(0 if spectrum is None else spectrum.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("position")).alias("explained"),
+        F.lit(whitening.identity_error(rows, len(values))).alias("identity_error"),
+    )
