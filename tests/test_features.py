@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import assert_frames_match
+from tests.conftest import assert_frames_match
 
 from barlytics.operators import recursive as rc
 from barlytics.operators import windows as win

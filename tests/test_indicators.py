@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import check_against_sql
+from tests.conftest import check_against_sql
 
 from barlytics.plans import indicators as I
 from barlytics.plans import indicators_sql as Q

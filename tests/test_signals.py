@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_frames_match, check_against_sql
+from tests.conftest import assert_frames_match, check_against_sql
 
 from barlytics.operators import analogs as an
 from barlytics.operators import metrics as mt

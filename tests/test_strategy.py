@@ -128,7 +128,7 @@ def test_worked_example(spark):
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_entry_signals_match_sql(spark, tables, request):
-    from conftest import check_against_sql
+    from tests.conftest import check_against_sql
 
     from barlytics.plans.signals_sql import ENTRY_SIGNALS_SQL
 
@@ -139,7 +139,7 @@ def test_entry_signals_match_sql(spark, tables, request):
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_trades_and_ledger_match_recursive_sql(spark, tables, request):
-    from conftest import check_against_sql
+    from tests.conftest import check_against_sql
 
     from barlytics.plans.strategy_sql import SELECT_TRADES_SQL, TRADE_LEDGER_SQL
 
@@ -165,7 +165,7 @@ ACCOUNT_CASES = [
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 @pytest.mark.parametrize("job,sql,keys", ACCOUNT_CASES, ids=[c[0] for c in ACCOUNT_CASES])
 def test_account_tables_match_sql(spark, tables, job, sql, keys, request):
-    from conftest import check_against_sql
+    from tests.conftest import check_against_sql
 
     from barlytics.plans import strategy_sql
 
@@ -174,7 +174,7 @@ def test_account_tables_match_sql(spark, tables, job, sql, keys, request):
 
 
 def test_buy_and_hold_matches_sql(spark, sf001):
-    from conftest import check_against_sql
+    from tests.conftest import check_against_sql
 
     from barlytics.plans.signals_sql import BUY_AND_HOLD_SQL
 
