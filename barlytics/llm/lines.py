@@ -2,12 +2,11 @@
 
 Menus, notices and licence lines stand on a large share of a site's pages; text worth keeping does not.
 For each site, the number of pages that contain a line is divided by the site's number of pages. Lines
-above the ratio are boilerplate and are dropped from every page of that site.
+above the ratio are boilerplate and are dropped from the pages of that site.
 
-Copies of a page, exact or near, count as one page, since a page that is often copied is no boilerplate.
-A page is a near copy if most of its text stands on many pages, apart from lines that nearly all pages of
-the site have: a short story below a long notice is no copy. At most lines-per-page / ratio lines of a
-site can exceed the ratio, so each site's list is short and travels to its pages as one array.
+A passage that many near copies of a page share exceeds the ratio too. So that it is not lost, dropped lines that
+are most of what a page says stay on one page, the one with the smallest id, unless nearly all pages have them. At most lines-per-page / ratio lines
+of a site can exceed the ratio, so each site's list is short and travels to its pages as one array.
 """
 
 from __future__ import annotations
@@ -21,9 +20,11 @@ from barlytics.llm.storage import stored
 MAX_RATIO = 0.05
 #: Pages that must hold a line before it can be boilerplate, so that two chance repeats on a small site stay.
 MIN_PAGES = 3
-#: Share of a page's characters in lines that stand on many pages, from which the page is a near copy.
-COPIED_SHARE = 0.75
-#: Share of a site's pages from which a line belongs to the site's frame and makes no page a copy.
+#: Share of a page's characters from which its dropped lines are a passage of which one copy stays.
+PASSAGE_SHARE = 0.75
+#: Lines of one passage stand on similar numbers of pages, up to this factor. A menu around it stands on more.
+PASSAGE_PAGES = 2
+#: Share of a site's pages from which a line belongs to the site's frame and to no passage.
 FRAME_RATIO = 0.9
 
 
@@ -36,56 +37,81 @@ def characters(lines: Column) -> Column:
     return F.aggregate(lines, F.lit(0), lambda total, x: total + x["size"])
 
 
-def repeated_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """(``site``, ``repeated``, ``frame``): keys of lines above the ratio if near copies count one by one, and of those on nearly all pages."""
-    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
-    lines = pages.select("site", "page", F.explode("lines.key").alias("line"))
-    counts = lines.distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("with_line"))
-    counts = counts.where(F.col("with_line") >= min_pages)
-    often = counts.join(totals, counts["site"].eqNullSafe(totals["site"])).where(F.col("with_line") > max_ratio * F.col("pages"))
-    frame = F.when(F.col("with_line") > FRAME_RATIO * F.col("pages"), F.col("line"))
-    return often.groupBy(counts["site"]).agg(F.collect_list("line").alias("repeated"), F.collect_list(frame).alias("frame"))
+def frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """(``site``, ``line``, ``pages``, ``frame``): keys of the lines of each site that exceed the ratio, how many pages
+    have them, and whether nearly all do."""
+    totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("total")).withColumnRenamed("site", "of")
+    counts = pages.select("site", F.explode("lines.key").alias("line")).groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages"))
+    often = counts.where(F.col("pages") >= min_pages).join(totals, F.col("site").eqNullSafe(F.col("of")))
+    return often.where(F.col("pages") > max_ratio * F.col("total")).select(
+        "site", "line", "pages", (F.col("pages") > FRAME_RATIO * F.col("total")).alias("frame")
+    )
 
 
-def boilerplate(docs: DataFrame, text_col: str, site_col: str, max_ratio: float, min_pages: int) -> DataFrame:
-    """(``site``, ``common``): keys of the lines of each site that exceed the ratio."""
+def passage(pages: DataFrame) -> Column:
+    """Key of the frequent passage that is most of a page, NULL if there is none.
+
+    Found lines carry their number of pages. Those on about as few pages as the rarest of them are one passage, named by
+    that line. The page's other frequent lines do not count as what it says.
+    """
+    rarest = F.array_min("found.pages")
+    own = F.filter("found", lambda x: x["pages"] <= PASSAGE_PAGES * rarest)
+    said = characters(F.col("lines")) - characters(F.col("found")) + characters(own)
+    name = F.array_min(F.transform("found", lambda x: F.struct(x["pages"], x["key"])))["key"]
+    return F.when(characters(own) >= PASSAGE_SHARE * said, name)
+
+
+def boilerplate(docs: DataFrame, text_col: str, site_col: str, id_col: str, max_ratio: float, min_pages: int) -> DataFrame:
+    """(``site``, ``common``): each site's lines above the ratio, with the page that keeps the passage they name."""
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x) != "")
     lines = F.array_distinct(F.transform(lines, lambda x: F.struct(line_key(x).alias("key"), F.length(F.trim(x)).alias("size"))))
-    pages = docs.select(F.col(f"`{site_col}`").alias("site"), F.unhex(F.md5(text)).alias("page"), lines.alias("lines"))
-    often = stored(repeated_lines(pages, max_ratio, min_pages), "repeated-lines").withColumnRenamed("site", "of")
-    pages = pages.join(often, F.col("site").eqNullSafe(F.col("of")), "left")
-    found = F.filter("lines", lambda x: F.array_contains("repeated", x["key"]))
-    pages = pages.select("site", "page", "lines", "frame", found.alias("found"))
-    copied = F.filter("found", lambda x: ~F.array_contains("frame", x["key"]))
-    framed = characters(F.col("found")) - characters(F.col("copied"))
-    pages = pages.withColumn("copied", copied).withColumn("own", characters(F.col("lines")) - framed)
-    # Near copies share most lines, so the least key among them is nearly always the same.
-    one = F.when(characters(F.col("copied")) >= COPIED_SHARE * F.col("own"), F.array_min("copied.key"))
-    pages = stored(pages.select("site", F.coalesce(one, "page").alias("page"), F.col("found.key").alias("found")).distinct(), "pages-without-copies")
-    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
-    counts = pages.select("site", "page", F.explode("found").alias("line")).distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("with_line"))
-    counts = counts.where(F.col("with_line") >= min_pages)
-    common = counts.join(totals, counts["site"].eqNullSafe(totals["site"])).where(F.col("with_line") > max_ratio * F.col("pages"))
-    return common.groupBy(counts["site"]).agg(F.collect_list("line").alias("common"))
+    pages = docs.select(F.col(f"`{site_col}`").alias("site"), page_name(F.col(f"`{id_col}`"), text).alias("page"), lines.alias("lines"))
+    often = stored(frequent_lines(pages, max_ratio, min_pages), "frequent-lines")
+    listed = often.groupBy(F.col("site").alias("of")).agg(F.collect_list("line").alias("keys"), F.collect_list("pages").alias("counts"))
+    pages = pages.join(listed, F.col("site").eqNullSafe(F.col("of")))
+    count = lambda x: F.get("counts", F.array_position("keys", x["key"]).cast("int") - 1)
+    found = F.filter("lines", lambda x: F.array_contains("keys", x["key"]))
+    found = F.transform(found, lambda x: F.struct(x["key"].alias("key"), x["size"].alias("size"), count(x).alias("pages")))
+    pages = pages.select("site", "page", "lines", found.alias("found"))
+    named = pages.select("site", "page", passage(pages).alias("name")).where("name is not null")
+    first = named.groupBy(F.col("site").alias("of"), "name").agg(F.min("page").alias("keeper"))
+    often = often.join(first, F.col("site").eqNullSafe(F.col("of")) & (F.col("line") == F.col("name")) & ~F.col("frame"), "left")
+    return often.groupBy("site").agg(F.collect_list(F.struct(F.col("line").alias("key"), "pages", "keeper")).alias("common"))
+
+
+def page_name(page_id: Column, text: Column) -> Column:
+    """What tells pages apart and orders them: the id, those without one last, and then the text."""
+    return F.struct(page_id.isNull().alias("without"), page_id.alias("id"), F.xxhash64(text).alias("text"))
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, text_col: str = "text", site_col: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    text_col: str = "text",
+    site_col: str = "source",
+    id_col: str = "doc_id",
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text, and their number in ``lines_dropped``.
 
-    A page on which every line is boilerplate stays, with no text but its blank lines. NULL texts stay NULL. Pages without a site are one site of
-    their own. A column named ``lines_dropped`` is replaced.
+    A page on which every line is boilerplate stays, with no text but its blank lines, unless it is the one that keeps
+    them. NULL texts stay NULL. Pages without a site are one site of their own. Repeated rows are pages of
+    their own and are treated alike. A column named ``lines_dropped`` is replaced.
     """
     keep = [c for c in docs.columns if c != "lines_dropped"]
-    common = stored(boilerplate(docs, text_col, site_col, max_ratio, min_pages), "boilerplate-lines")
+    common = stored(boilerplate(docs, text_col, site_col, id_col, max_ratio, min_pages), "boilerplate-lines")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"))
     rows = rows.join(common, F.col(f"row.`{site_col}`").eqNullSafe(F.col("site")), "left")
-    lines = F.split(F.col(f"row.`{text_col}`"), "\n")
-    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("common", line_key(x)))
-    rows = rows.withColumn("kept", F.when(F.col("common").isNotNull(), kept))
-    some = F.col("kept").isNotNull()
-    text = F.when(some, F.array_join("kept", "\n")).otherwise(F.col(f"row.`{text_col}`")).alias(text_col)
-    dropped = F.when(some, F.size(lines) - F.size("kept")).otherwise(0).alias("lines_dropped")
-    return rows.select(*[text if c == text_col else F.col(f"row.`{c}`") for c in keep], dropped)
+    text = F.col(f"row.`{text_col}`")
+    lines = F.split(text, "\n")
+    page = page_name(F.col(f"row.`{id_col}`"), F.coalesce(text, F.lit("")))
+    rows = rows.withColumn("kept_here", F.array_max(F.transform(F.filter("common", lambda x: x["keeper"] == page), lambda x: x["pages"])))
+    some = F.col("common").isNotNull() & text.isNotNull()
+    dropped = F.transform(F.filter("common", lambda x: F.col("kept_here").isNull() | (x["pages"] > PASSAGE_PAGES * F.col("kept_here"))), lambda x: x["key"])
+    rows = rows.withColumn("dropped", dropped)
+    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("dropped", line_key(x)))
+    rows = rows.withColumn("kept", F.when(some, kept))
+    new_text = F.when(some, F.array_join("kept", "\n")).otherwise(text).alias(text_col)
+    count = F.when(some, F.size(lines) - F.size("kept")).otherwise(0).alias("lines_dropped")
+    return rows.select(*[new_text if c == text_col else F.col(f"row.`{c}`") for c in keep], count)

@@ -30,8 +30,14 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those unlike every language of the labelled documents."""
-    found = language.predicted_language(F.col("text"), language.learn_prototypes(docs))
+    """Drops documents without letters and those unlike every language of the labelled documents.
+
+    NULL and empty texts have no letters. If no document has a language, nothing can be told apart and all stay.
+    """
+    prototypes = language.learn_prototypes(docs)
+    if not prototypes:
+        return docs
+    found = language.predicted_language(F.col("text"), prototypes)
     trigrams = F.length(F.trim(F.regexp_replace("row.text", r"\P{L}+", " ")))
     unlike_all = F.col("found.score") < MIN_LANGUAGE_SCORE * F.least(F.lit(1.0), trigrams / JUDGED_TRIGRAMS)
     judged = keyed(docs).select("row", found.alias("found"))
@@ -39,13 +45,21 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes out lines that a source repeats on many documents, and documents that held nothing else."""
-    rest = lines.drop_boilerplate_lines(docs).where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"[^ \n]"))
-    return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Takes out lines that a source repeats on many documents, and documents that held nothing else.
+
+    Documents with a NULL or empty text stay as they are.
+    """
+    rows = docs.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rest = lines.drop_boilerplate_lines(rows).where((F.col("lines_dropped") == 0) | F.col("text").rlike(r"[^ \n]"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return rest.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates, and of repeated rows only one."""
+    """Keeps the document with the smallest id of each group of near duplicates, and of repeated rows only one.
+
+    NULL and blank texts are copies of each other.
+    """
     rows = keyed(docs).withColumn("content", F.xxhash64("text"))
     first = simhash.near_duplicates(rows, "id", shingle_words=4).where("id = component_id").select("id").distinct()
     repeat = F.row_number().over(Window.partitionBy("id", "content").orderBy("id"))
@@ -53,7 +67,10 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold an item of the benchmark, unless it is so short that it occurs by chance."""
+    """Drops documents that hold an item of the benchmark, unless it is so short that it occurs by chance.
+
+    NULL and empty texts hold no item and stay.
+    """
     rows = keyed(docs)
     leaks = decontaminate.find_test_items(rows, read_table(spark, sf_dir, "benchmark", ["item_id", "text"]), id_col="id")
     leaks = leaks.where(F.col("item_chars") >= decontaminate.MIN_CHARS)
@@ -61,7 +78,7 @@ def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats documents to the target shares of their sources, in random order."""
+    """Repeats documents to the target shares of their sources, in random order, whatever their text."""
     return mixing.mix_sources(docs)
 
 

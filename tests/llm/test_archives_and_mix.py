@@ -133,6 +133,23 @@ def test_pipeline_drops_documents_of_boilerplate_only(spark, make):
     assert {r.doc_id: r.text for r in out.collect()} == {**{i: f"story {i}\n" for i in range(20)}, 21: "", 22: None}
 
 
+def test_pipeline_without_language_labels_keeps_documents(spark, make):
+    import corpus_pipeline
+
+    docs = make(["some plain words", "more plain words"], lang=[None, None])
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 2
+
+
+def test_pipeline_leaves_further_columns_of_documents_alone(spark, make):
+    import corpus_pipeline
+
+    texts = [f"Menu of the site\nstory {i} is here" for i in range(10)]
+    docs = make(texts).selectExpr("*", "'mine' as lines_dropped", "1 as `a.b`")
+    rows = corpus_pipeline.without_boilerplate(spark, docs, "").collect()
+    assert {r.text for r in rows} == {f"story {i} is here" for i in range(10)}
+    assert {(r["lines_dropped"], r["a.b"]) for r in rows} == {("mine", 1)}
+
+
 def test_pipeline_judges_short_texts_by_their_trigrams(spark):
     import corpus_pipeline
     from tests.conftest import data_dir

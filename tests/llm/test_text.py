@@ -163,21 +163,31 @@ def test_boilerplate_lines_go_from_their_site_only(make, odd_docs):
     assert drop_boilerplate_lines(docs.limit(0)).count() == 0
 
 
-def test_near_copies_keep_the_passage_they_share(make):
+def test_a_passage_of_near_copies_survives_once(make):
     """Groups of pages that differ in one line, at one place or at any, beside pages with a menu; all text is made up."""
     passage = [prose(50 + i, 9) for i in range(8)]
-    changed = lambda i, at: "\n".join([*passage[:at], prose(900 + i, 9), *passage[at + 1 :]])
+    own = lambda i: prose(900 + i, 9)
     menu = "Home\nNews\nContact"
     stories = [f"{menu}\n{prose(2000 + i, 9)}" for i in range(60)]
     for place in (lambda i: 4, lambda i: i % 8):
-        copies = [changed(i, place(i)) for i in range(30)]
         for top in ("", menu + "\n"):
-            texts = [top + c for c in copies] + stories
-            got = {r.doc_id: r.text for r in drop_boilerplate_lines(make(texts), max_ratio=0.1).collect()}
-            assert [got[i] for i in range(30)] == copies
+            copies = ["\n".join([*passage[: place(i)], own(i), *passage[place(i) + 1 :]]) for i in range(30)]
+            got = {r.doc_id: r.text for r in drop_boilerplate_lines(make([top + c for c in copies] + stories), max_ratio=0.1).collect()}
+            assert got[0] == copies[0]
+            assert sum(got[i] == copies[i] for i in range(30)) <= 2
+            assert all(got[i] in (copies[i], own(i)) for i in range(30))
             assert [got[i] for i in range(30, 90)] == [s.removeprefix(menu + "\n") for s in stories]
 
 
+def test_menus_of_two_templates_go_however_short_the_pages(make):
+    """200 pages, each with one of two menus of five lines, which thus stand on half of the pages; all text is made up."""
+    menus = ["\n".join(prose(70 + 5 * k + i, 4) for i in range(5)) for k in range(2)]
+    for words in (10, 6, 2):
+        stories = [prose(5000 + i, words) for i in range(200)]
+        got = {r.doc_id: r.text for r in drop_boilerplate_lines(make([f"{menus[i % 2]}\n{s}" for i, s in enumerate(stories)])).collect()}
+        assert [got[i] for i in range(2, 200)] == stories[2:]
+
+
 def test_the_same_share_of_pages_is_boilerplate_on_small_and_large_sites(make):
     """Sites of 9 to 600 pages with a menu on all, a notice on a tenth, and a line that two pages have by chance."""
     sizes = {"a": 9, "b": 50, "c": 600}
