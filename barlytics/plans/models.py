@@ -35,8 +35,9 @@ from barlytics.operators import splits as sp
 from barlytics.plans.features import FULL_FEATURES, feature_table
 from barlytics.plans.ingest import clean_bar_table
 from barlytics.session import keep, shared_dir
-from barlytics.sources.bars import OHLCV
 from barlytics.plans.signals import predicted
+from barlytics.sources.bars import OHLCV
+from barlytics.sources.sinks import write_new
 
 SEED = 42
 ROWS_PER_FIT_TASK = 50_000
@@ -99,8 +100,12 @@ DEFAULT_CANDIDATES = ["random_forest", "gradient_boosting", "logistic_regression
 
 def clean_rows(spark: SparkSession, root: str) -> DataFrame:
     """Full-profile feature rows with a label and no missing feature, with their position."""
-    ft = feature_table(clean_bar_table(spark, root, OHLCV), "full", keep_position=True)
-    return sp.complete_rows(ft, FEATURES)
+    return rows_of_bars(clean_bar_table(spark, root, OHLCV))
+
+
+def rows_of_bars(bars: DataFrame) -> DataFrame:
+    """As :func:`clean_rows`, from given clean bars alone: warm-up starts at each symbol's first of them."""
+    return sp.complete_rows(feature_table(bars, "full", keep_position=True), FEATURES)
 
 
 def design(df: DataFrame, stats) -> DataFrame:
@@ -250,8 +255,11 @@ def top_features(spark: SparkSession, root: str, names: list[str] | None = None)
     return out
 
 
+WALK_FORWARD_SCHEMA = "model string, symbol string, ts timestamp, fold int, p_up double, prediction int, confidence double, target int"
+
+
 def walk_forward(
-    rows: DataFrame, name: str = "random_forest", every: int = 30, purge: int = 0, parallel: int | None = None
+    rows: DataFrame, name: str = "random_forest", every: int = 30, purge: int = 0, parallel: int | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Refit scaler and classifier per expanding fold; score each fold's decision rows.
 
@@ -261,32 +269,36 @@ def walk_forward(
     concurrent Spark jobs, by default one per core of the cluster up to
     ``MAX_PARALLEL_FITS``; their number is the longest test span divided by
     ``every``, independent of the number of symbols.
+
+    The rows are written once and every fit reads them from there. A fold's scores are written to ``out_dir`` (by default a
+    new folder on the session's shared storage) as soon as its fit ends, so no later plan holds a model. Histories too
+    short for a decision row give an empty table.
     """
-    numbered = keep(sp.positions(rows))
+    spark = rows.sparkSession
+    numbered = write_new(spark, sp.positions(rows), "clean_rows")
     last = F.col("n") - 1 - sp.HORIZON
     k_max = numbered.where(F.col("t0") <= last).agg(F.max(F.floor((last - F.col("t0")) / every))).first()[0]
     if k_max is None:
-        return None
+        return spark.createDataFrame([], WALK_FORWARD_SCHEMA)
+    out_dir = out_dir or os.path.join(shared_dir(spark), f"walk-forward-{uuid.uuid4().hex}")
 
     def fold(k: int) -> DataFrame:
         start = F.col("t0") + every * k
         taking_part = numbered.where(start <= last)
         train = taking_part.where(F.col("position") <= start - 1 - purge)
         test = taking_part.where((F.col("position") >= start) & (F.col("position") < start + every) & (F.col("position") <= last))
-        return fit_and_score(train, test, CANDIDATES[name])[1].withColumn("fold", F.lit(k))
+        scores = fit_and_score(train, test, CANDIDATES[name])[1].withColumn("fold", F.lit(k))
+        return write_new(spark, scores.select(*[F.col(c.split()[0]) for c in WALK_FORWARD_SCHEMA.split(", ")]), f"fold-{k}", out_dir)
 
-    parallel = parallel or min(MAX_PARALLEL_FITS, rows.sparkSession.sparkContext.defaultParallelism)
+    parallel = parallel or min(MAX_PARALLEL_FITS, spark.sparkContext.defaultParallelism)
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        parts = list(pool.map(fold, range(int(k_max) + 1)))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select("model", "symbol", "ts", "fold", "p_up", "prediction", "confidence", "target")
+        list(pool.map(fold, range(int(k_max) + 1)))
+    return spark.read.schema(WALK_FORWARD_SCHEMA).parquet(*[os.path.join(out_dir, f"fold-{k}") for k in range(int(k_max) + 1)])
 
 
 def walk_forward_scores(spark: SparkSession, root: str, name: str = "random_forest", every: int = 30, purge: int = 0) -> DataFrame:
-    """Walk-forward scores of the clean rows; the rows are persisted once for all folds."""
-    return walk_forward(keep(clean_rows(spark, root)), name, every, purge)
+    """Walk-forward scores of the clean rows."""
+    return walk_forward(clean_rows(spark, root), name, every, purge)
 
 
 def clean_feature_rows(spark: SparkSession, root: str) -> DataFrame:
