@@ -27,8 +27,10 @@ GRID_STEPS = 1024
 GRID_OFFSET = 100_000
 #: Larger entries have no exact place on the grid. Their vectors are left out, like those that are not finite.
 LARGEST_ENTRY = 2.0**40
-#: Share of the largest eigenvalue up to which differences are rounding errors.
+#: Share of the largest eigenvalue up to which differences are rounding errors, and below which an iteration's error
+#: falls so fast that a step without progress ends it.
 ROUNDING = 1e-14
+CLOSE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -83,8 +85,8 @@ def rayleigh_iteration(matrix: np.ndarray, shift: float, found: list[np.ndarray]
         if step > 2:  # the first steps keep the shift, so that the nearest eigenvalue wins
             value = vector @ matrix @ vector
             error = np.linalg.norm(matrix @ vector - value * vector)
-            if error >= best / 2:
-                return kept
+            if best <= CLOSE * scale and error >= best / 2:
+                break
             best, kept = error, (float(value), vector)
         try:
             vector = np.linalg.solve(matrix - value * np.eye(len(matrix)), vector)

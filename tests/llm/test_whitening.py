@@ -28,6 +28,15 @@ def test_eigenpairs_match_full_decomposition(values):
     assert np.allclose(vectors @ vectors.T, np.eye(len(expected)), atol=1e-12)
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_crowded_eigenvalues_keep_their_numbers(seed):
+    rows = np.random.default_rng(seed).standard_normal((3000, 64)) * 150
+    matrix = np.cov(rows.T)
+    found, vectors = leading_eigenpairs(matrix, 8)
+    assert np.allclose(found, np.linalg.eigvalsh(matrix)[::-1][:8], rtol=1e-12)
+    assert np.allclose(vectors @ matrix @ vectors.T, np.diag(found), atol=1e-9 * found[0])
+
+
 def test_counts_number_the_eigenvalues():
     diagonals = three_diagonals(covariance_with([4, 3, 3, 1, 0.5], 1))
     assert [eigenvalues_above(diagonals, x) for x in (0, 0.7, 2, 3.5, 5)] == [5, 4, 3, 1, 0]
