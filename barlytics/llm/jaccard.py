@@ -38,6 +38,8 @@ BAND_RATIO = 1.25
 PART_SHINGLES = 3
 #: Shingles in a tile from which it is cut into several.
 TILE_SHINGLES = 1 << 21
+#: Bits of the map that tells which texts are read again: 16 MB.
+MAP_BITS = 1 << 27
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -165,15 +167,27 @@ def compare_tile(node: np.ndarray, home: np.ndarray, sets: list[np.ndarray], per
     return pd.DataFrame(links, columns=["high", "low"], dtype=np.int64)
 
 
-def set_links(sets: DataFrame, docs: DataFrame, width: int, percent: int, tile_shingles: int) -> DataFrame:
+def rows_with(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows whose ``copy`` is not among those of ``wanted``.
+
+    The wanted values set bits in a map of bounded size, which every task can hold. It keeps unwanted
+    texts out of the join that follows. With very many wanted rows more of the others pass, and the join drops them.
+    """
+    bit = F.pmod(F.hash("copy"), F.lit(MAP_BITS)).cast("long")
+    bits = wanted.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    docs = docs.withColumn("bit", bit).join(F.broadcast(bits), F.bitmap_bucket_number("bit") == F.col("bucket"))
+    place = F.bitmap_bit_position("bit")
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("bit", "bucket", "bits")
+
+
+def set_links(sets: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int, tile_shingles: int) -> DataFrame:
     """Edges (``high``, ``low``) that connect all linked sets that are not equal, directly or in steps."""
     keyed = sets.select("node", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key", "node")
     blocks = connected_components(keyed.mapInPandas(to_first, "high long, low long"))
     blocks = blocks.union(blocks.select("root", "root").distinct()).withColumnsRenamed({"node": "member", "root": "block"})
-    # Of equal sets, one row supplies the text.
-    own = sets.join(blocks, F.col("node") == F.col("member"))
-    own = own.groupBy("node", "block", "size", "band", "last").agg(F.min(F.struct("id", "copy")).alias("of"))
-    places = own.withColumn("at", F.explode(F.sequence("band", "last"))).withColumn("home", F.col("at") == F.col("band"))
+    places = nodes.join(blocks, F.col("node") == F.col("member")).withColumn("at", F.explode(F.sequence("band", "last"))).withColumn("home", F.col("at") == F.col("band"))
     places = stored(places.select("node", "block", "size", "of", "at", "home"), "shingle-places")
     tiles = places.groupBy("block", "at").agg(F.sum("size").alias("total"), F.count(F.lit(1)).alias("rows"), F.count_if("home").alias("homes"))
     tiles = tiles.where("rows > 1 and homes > 0").select("block", "at", F.ceil(F.col("total") / tile_shingles).cast("int").alias("pieces"))
@@ -200,7 +214,8 @@ def set_links(sets: DataFrame, docs: DataFrame, width: int, percent: int, tile_s
         if held is not None:
             yield links(held)
 
-    texts = docs.join(dealt, F.col("id").eqNullSafe(F.col("of.id")) & (F.col("copy") == F.col("of.copy")))
+    dealt = stored(dealt, "shingle-tiles")
+    texts = rows_with(docs, dealt.select("of.copy")).join(dealt, F.col("id").eqNullSafe(F.col("of.id")) & (F.col("copy") == F.col("of.copy")))
     rows = texts.select("node", "tiles", hashes("text").alias("hashes")).select("node", "hashes", F.inline("tiles"))
     rows = rows.repartition("block", "at", "cell").sortWithinPartitions("block", "at", "cell", F.desc("home"))
     return rows.mapInPandas(compare, "high long, low long")
@@ -222,9 +237,11 @@ def similar_documents(
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).withColumn("copy", F.xxhash64("text"))
     sets = stored(describe_sets(docs, shingle_words, min_percent), "shingle-sets")
     some = sets.where("size > 0")
-    roots = connected_components(set_links(some, docs, shingle_words, min_percent, tile_shingles)).withColumnRenamed("node", "member")
-    nodes = some.groupBy("node").agg(F.min("id").alias("first")).join(roots, F.col("node") == F.col("member"), "left")
-    nodes = stored(nodes.select("node", "first", F.coalesce("root", "node").alias("root")), "shingle-nodes")
+    # Of equal sets, one row supplies the text.
+    nodes = some.groupBy("node", "size", "band", "last").agg(F.min("id").alias("first"), F.min(F.struct("id", "copy")).alias("of"))
+    nodes = stored(nodes, "shingle-nodes")
+    roots = connected_components(set_links(some, nodes, docs, shingle_words, min_percent, tile_shingles)).withColumnRenamed("node", "member")
+    nodes = nodes.join(roots, F.col("node") == F.col("member"), "left").select("node", "first", F.coalesce("root", "node").alias("root"))
     first = nodes.groupBy("root").agg(F.min("first").alias("component_id"))
     grouped = nodes.join(first, "root").select(F.col("node").alias("member"), "component_id")
     found = sets.join(grouped, (F.col("node") == F.col("member")) & (F.col("size") > 0), "left")
