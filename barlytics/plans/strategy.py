@@ -1,12 +1,10 @@
 """Backtests of a long-only rule over scored signals, for a grid of strategies.
 
 Every (model, symbol) series of labelled score rows is traded under every
-strategy of the grid, each with its own capital. Trade selection and the
-compounding ledger run in one grouped pass per series when the series fits in
-one chunk; longer series are cut into chunks that are walked in parallel and
-stitched through a small per-chunk state table, so no task holds a whole long
-series. Equity curves, drawdowns and summaries are window and aggregate steps
-over the results.
+strategy of the grid, each with its own capital. Series are cut into chunks that
+are walked in parallel, and a small table of account states per chunk links
+them, so no task holds a whole long series. Trades and equity curves each take
+one grouped pass over the chunks; summaries aggregate the trades alone.
 
 The grid is a small settings table. It is fetched once, its size checked
 against :data:`MAX_STRATEGIES`, and attached to the plan as a literal array,
@@ -15,22 +13,26 @@ so no join is needed to apply it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlytics.functions import div
 from barlytics.operators import metrics as mt
 from barlytics.operators.sequence import CHUNK_ROWS, number_rows, segment
 from barlytics.operators.trades import (
+    ACCOUNT_SCHEMA,
     HORIZON,
     MICROS_PER_DAY,
     STATE_SCHEMA,
     TRADE_SCHEMA,
     TRANSITION_SCHEMA,
+    chunk_account,
     chunk_ledger,
     chunk_transitions,
-    ledger_for_series,
     stitch_chunks,
 )
 from barlytics.plans.signals import scored_signals
@@ -83,158 +85,59 @@ class Backtest:
         self.chunk_rows = chunk_rows
         rows = labelled.select("model", "symbol", "ts", "close", "p_up", "prediction", "future_close", "price_change_pct")
         numbered = number_rows(rows, SERIES)
-        self.sizes = numbered.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n"))
+        sizes = numbered.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n"))
         # Trades, equity, keys and buy-and-hold all read these rows; keep them once.
-        self.rows = numbered.join(self.sizes, SERIES).persist(StorageLevel.MEMORY_AND_DISK)
+        self.rows = numbered.join(sizes, SERIES).withColumn("ts_us", F.unix_micros("ts")).persist(StorageLevel.MEMORY_AND_DISK)
         self.decisions = self.rows.filter(F.col("seq") <= F.col("n") - 1 - HORIZON)
-        self._longest: int | None = None
-
-    def longest(self) -> int:
-        """Rows in the longest series (one aggregate over the kept rows, remembered)."""
-        if self._longest is None:
-            self._longest = int(self.rows.agg(F.max("n")).first()[0] or 0)
-        return self._longest
-
-    def spans_chunks(self) -> bool:
-        """Whether some series is longer than one chunk, so running values need a carry."""
-        return self.longest() > self.chunk_rows
-
-    def chunk_table(self) -> DataFrame:
-        """(model, symbol, strategy, chunk) for every chunk holding decision rows.
-
-        Built from the per-series sizes kept with the rows (a partial
-        aggregate, one row per series and task before the shuffle).
-        """
-        sizes = self.rows.groupBy(*SERIES).agg(F.max("n").alias("n"))
-        last_chunk = F.floor((F.col("n") - 1 - HORIZON) / F.lit(self.chunk_rows)).cast("long")
-        chunks = sizes.filter(F.col("n") > HORIZON).select(
-            *SERIES, F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_chunk")
-        )
-        return with_grid(chunks, self.strats).select(*KEYS, "_chunk")
-
-    def trades(self) -> DataFrame:
-        """Every trade of every series and strategy, with its ledger columns."""
-        src = self.rows.withColumn("ts_us", F.unix_micros("ts"))
-        if not self.spans_chunks():
-            return self._whole_series(src)
-        short = self._whole_series(src.filter(F.col("n") <= self.chunk_rows))
-        return short.unionByName(self._chunked_series(src.filter(F.col("n") > self.chunk_rows)))
-
-    def _whole_series(self, src: DataFrame) -> DataFrame:
-        strats, names = self.strats, TRADE_SCHEMA.fieldNames()
-
-        def run(pdf):
-            return ledger_for_series(pdf, strats)[names]
-
-        return src.groupBy(*SERIES).applyInPandas(run, schema=TRADE_SCHEMA)
 
-    def span(self, src: DataFrame) -> int:
-        """Most positions one trade can cover in ``src``.
+    def span(self) -> int:
+        """Most positions one trade can cover.
 
         A trade held ``h`` days ends by the first row at least ``h`` days after
         entry, so it covers at most the rows of ``h + 1`` calendar days (and at
         least the seven rows of a final liquidation). The bound comes from
         per-day row counts, whose size is set by the calendar, not the data.
         """
-        longest_hold = max(int(s["hold_days"]) for s in self.strats)
+        longest_hold = max((int(s["hold_days"]) for s in self.strats), default=0)
         day = F.floor(F.col("ts_us") / F.lit(MICROS_PER_DAY))
-        per_day = src.groupBy(*SERIES, day.alias("_day")).agg(F.count(F.lit(1)).alias("_k"))
+        per_day = self.rows.groupBy(*SERIES, day.alias("_day")).agg(F.count(F.lit(1)).alias("_k"))
         w = Window.partitionBy(*SERIES).orderBy("_day").rangeBetween(0, longest_hold)
         most = per_day.select(F.sum("_k").over(w).alias("_w")).agg(F.max("_w")).first()[0]
         return max(int(most or 0), HORIZON) + 1
 
-    def _chunked_series(self, src: DataFrame) -> DataFrame:
-        strats, names = self.strats, TRADE_SCHEMA.fieldNames()
-        span = self.span(src)
+    def _walked(self, write: Callable, schema: StructType) -> DataFrame:
+        """What ``write`` makes of every chunk and of the accounts' states before it."""
+        strats, span = self.strats, self.span()
         size = max(self.chunk_rows, span)
-        parts = segment(src, back=span, ahead=span, chunk_rows=size)
+        parts = segment(self.rows, back=span, ahead=span, chunk_rows=size)
         capital = {s["strategy_id"]: float(s["initial_capital"]) for s in strats}
 
         def transitions(pdf):
-            return chunk_transitions(pdf, strats, size, span)[TRANSITION_SCHEMA.fieldNames()]
+            return chunk_transitions(pdf, strats, size, span)
 
         def stitch(pdf):
-            return stitch_chunks(pdf, capital[pdf["strategy_id"].iloc[0]])[STATE_SCHEMA.fieldNames()]
+            return stitch_chunks(pdf, capital[pdf["strategy_id"].iloc[0]])
 
-        def ledger(rows, states):
-            return chunk_ledger(rows, states, strats, size)[names]
+        def written(rows, states):
+            return write(rows, states, strats, size)
 
-        table = parts.groupBy(*SERIES, "chunk").applyInPandas(transitions, schema=TRANSITION_SCHEMA)
-        states = table.groupBy(*KEYS).applyInPandas(stitch, schema=STATE_SCHEMA)
-        return (
-            parts.groupBy(*SERIES, "chunk")
-            .cogroup(states.groupBy(*SERIES, "chunk"))
-            .applyInPandas(ledger, schema=TRADE_SCHEMA)
-        )
+        followed = parts.filter(F.col("n") > size).groupBy(*SERIES, "chunk").applyInPandas(transitions, schema=TRANSITION_SCHEMA)
+        states = followed.groupBy(*KEYS).applyInPandas(stitch, schema=STATE_SCHEMA)
+        return parts.groupBy(*SERIES, "chunk").cogroup(states.groupBy(*SERIES, "chunk")).applyInPandas(written, schema=schema)
+
+    def trades(self) -> DataFrame:
+        """Every trade of every series and strategy, with its ledger columns."""
+        return self._walked(chunk_ledger, TRADE_SCHEMA)
+
+    def equity(self) -> DataFrame:
+        """Account value on each decision row, after that row's entry or exit, with its peak so far."""
+        return self._walked(chunk_account, ACCOUNT_SCHEMA)
 
     def keys(self) -> DataFrame:
         """(model, symbol, strategy) for every series with a decision row."""
         pairs = self.decisions.select(*SERIES).distinct()
         return with_grid(pairs, self.strats)
 
-    def equity(self, trades: DataFrame | None = None) -> DataFrame:
-        """Account value on each decision row, after that row's entry or exit."""
-        trades = self.trades() if trades is None else trades
-        dec = with_grid(self.decisions.select(*SERIES, "seq", "ts", "close"), self.strats)
-        opened = trades.select(
-            *KEYS,
-            F.col("entry_row").cast("long").alias("seq"),
-            F.struct(F.lit(True).alias("open"), "units", "cash", F.col("capital_after").alias("capital")).alias("ev"),
-        )
-        closed = trades.select(
-            *KEYS,
-            F.col("exit_row").cast("long").alias("seq"),
-            F.struct(
-                F.lit(False).alias("open"),
-                F.lit(None).cast("double").alias("units"),
-                F.lit(None).cast("double").alias("cash"),
-                F.col("capital_after").alias("capital"),
-            ).alias("ev"),
-        )
-        events = opened.unionByName(closed).withColumn("_chunk", self._chunk_of("seq"))
-        part = [*KEYS, "_chunk"]
-        w = Window.partitionBy(*part).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-        rows = (
-            dec.withColumn("_chunk", self._chunk_of("seq"))
-            .join(events, [*part, "seq"], "left")
-            .withColumn("_state", F.last("ev", ignorenulls=True).over(w))
-        )
-        if self.spans_chunks():
-            # The state entering a chunk is the last event of the chunks before it.
-            last_event = events.groupBy(*part).agg(F.max_by("ev", "seq").alias("_chunk_ev"))
-            earlier = Window.partitionBy(*KEYS).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-            carry = self.chunk_table().join(last_event, part, "left").select(
-                *part, F.last("_chunk_ev", ignorenulls=True).over(earlier).alias("_carry")
-            )
-            rows = rows.join(carry, part, "left").withColumn("_state", F.coalesce("_state", "_carry"))
-        value = (
-            F.when(F.col("_state").isNull(), F.col("initial_capital"))
-            .when(F.col("_state.open"), F.col("_state.cash") + F.col("_state.units") * F.col("close"))
-            .otherwise(F.col("_state.capital"))
-        )
-        return rows.withColumn("portfolio_value", value).select(
-            *KEYS, "ts", "seq", "_chunk", "initial_capital", "portfolio_value"
-        )
-
-    def _chunk_of(self, seq: str) -> Column:
-        return F.floor(F.col(seq) / F.lit(self.chunk_rows)).cast("long")
-
-    def with_drawdown(self, eq: DataFrame) -> DataFrame:
-        """Running peak of the account value and the percent decline from it.
-
-        The peak runs within (key, chunk); when series span chunks, the peak of
-        all earlier chunks comes from a per-chunk maximum table.
-        """
-        part = [*KEYS, "_chunk"]
-        w = Window.partitionBy(*part).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-        eq = eq.withColumn("peak", F.max("portfolio_value").over(w))
-        if self.spans_chunks():
-            top = eq.groupBy(*part).agg(F.max("portfolio_value").alias("_top"))
-            earlier = Window.partitionBy(*KEYS).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-            carry = top.select(*part, F.max("_top").over(earlier).alias("_carry"))
-            eq = eq.join(carry, part, "left").withColumn("peak", F.greatest("peak", "_carry")).drop("_carry")
-        return eq.withColumn("drawdown", 100 * div(F.col("portfolio_value") - F.col("peak"), F.col("peak")))
-
 
 def _backtest(spark: SparkSession, root: str) -> Backtest:
     labelled = scored_signals(spark, root).filter(F.col("target").isNotNull())
@@ -275,12 +178,13 @@ def cumulative_return(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drawdown(spark: SparkSession, root: str) -> DataFrame:
-    bt = _backtest(spark, root)
-    return bt.with_drawdown(bt.equity()).select(*KEYS, "ts", "peak", "drawdown")
+    """Highest account value so far and the percent decline from it, on each decision row."""
+    decline = 100 * div(F.col("portfolio_value") - F.col("peak"), F.col("peak"))
+    return _backtest(spark, root).equity().select(*KEYS, "ts", "peak", decline.alias("drawdown"))
 
 
 def stats(keys: DataFrame, trades: DataFrame) -> DataFrame:
-    """Trade counts, win rate, mean win and loss and payoff ratio for every key."""
+    """Trade counts, win rate, mean win and loss, payoff ratio, final capital and largest drawdown for every key."""
     pl = F.col("profit_loss")
     g = trades.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("total_trades"),
@@ -289,6 +193,7 @@ def stats(keys: DataFrame, trades: DataFrame) -> DataFrame:
         F.avg(F.when(pl > 0, pl)).alias("avg_win"),
         F.avg(F.when(pl <= 0, pl)).alias("avg_loss"),
         F.max_by("capital_after", "trade_no").alias("final_capital"),
+        F.min("worst_drawdown").alias("max_drawdown"),
     )
     j = keys.join(g, KEYS, "left")
     total = F.coalesce(F.col("total_trades"), F.lit(0)).cast("long")
@@ -305,6 +210,7 @@ def stats(keys: DataFrame, trades: DataFrame) -> DataFrame:
         avg_loss.alias("avg_loss"),
         F.when(avg_loss != 0, F.abs(avg_win / avg_loss)).alias("payoff_ratio"),
         F.coalesce(F.col("final_capital"), F.col("initial_capital")).alias("final_capital"),
+        F.coalesce(F.col("max_drawdown"), F.lit(0.0)).alias("max_drawdown"),
     )
 
 
@@ -327,11 +233,7 @@ def buy_and_hold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary(bt: Backtest) -> DataFrame:
-    trades = bt.trades().persist(StorageLevel.MEMORY_AND_DISK)
-    st = stats(bt.keys(), trades)
-    dd = bt.with_drawdown(bt.equity(trades)).groupBy(*KEYS).agg(F.min("drawdown").alias("max_drawdown"))
-    bh = buy_hold(bt.rows)
-    j = st.join(bh, SERIES, "left").join(dd, KEYS, "left")
+    j = stats(bt.keys(), bt.trades()).join(buy_hold(bt.rows), SERIES, "left")
     total_return = 100 * (F.col("final_capital") / F.col("initial_capital") - 1)
     bh_used = F.when(F.col("total_trades") > 0, F.col("buy_hold_return")).otherwise(F.lit(0.0))
     return j.select(
@@ -342,7 +244,7 @@ def summary(bt: Backtest) -> DataFrame:
         (total_return - bh_used).alias("alpha"),
         "total_trades",
         "win_rate",
-        F.coalesce(F.col("max_drawdown"), F.lit(0.0)).alias("max_drawdown"),
+        "max_drawdown",
     )
 
 

@@ -114,7 +114,7 @@ def test_worked_example(spark):
     np.testing.assert_allclose(eq[[7, 8, 15, 16]], [10929.110450, 10918.727795, 9872.165523, 9862.786966], rtol=1e-9)
     # The same series cut into chunks of 9 rows (the span bound) gives the same ledger.
     chunked = T.Backtest(df, default, chunk_rows=4)
-    assert chunked.span(chunked.rows.withColumn("ts_us", F.unix_micros("ts"))) == 9
+    assert chunked.span() == 9
     c = chunked.trades().orderBy("trade_no").toPandas()
     assert list(c.entry_row) == [0, 8, 16] and list(c.exit_row) == [7, 15, 23]
     assert list(c.exit_reason) == list(t.exit_reason)
@@ -187,7 +187,7 @@ def test_chunked_series_match_whole_series(spark, odd, chunk_rows):
     labelled = scored_signals(spark, odd).filter("target IS NOT NULL")
     strats = T.strategies(strategy_grid(spark, odd))
     whole_bt, chunked_bt = T.Backtest(labelled, strats), T.Backtest(labelled, strats, chunk_rows=chunk_rows)
-    assert chunked_bt.spans_chunks() and not whole_bt.spans_chunks()
+    assert max(chunk_rows, chunked_bt.span()) < chunked_bt.rows.agg(F.max("n")).first()[0] < whole_bt.chunk_rows
     whole, chunked = whole_bt.trades().toPandas(), chunked_bt.trades().toPandas()
     keys = ["model", "symbol", "strategy_id", "trade_no"]
     whole = whole.sort_values(keys).reset_index(drop=True)
@@ -200,12 +200,12 @@ def test_chunked_series_match_whole_series(spark, odd, chunk_rows):
             np.testing.assert_allclose(chunked[col], whole[col], rtol=1e-9, atol=1e-9, err_msg=col)
         else:
             assert (chunked[col].astype(str) == whole[col].astype(str)).all(), col
-    # Equity, peaks and drawdowns carried across chunks match the unchunked windows.
-    cols = ["model", "symbol", "strategy_id", "seq", "portfolio_value", "peak", "drawdown"]
-    a = whole_bt.with_drawdown(whole_bt.equity()).select(*cols).toPandas().sort_values(cols[:4]).reset_index(drop=True)
-    b = chunked_bt.with_drawdown(chunked_bt.equity()).select(*cols).toPandas().sort_values(cols[:4]).reset_index(drop=True)
+    # Equity and peaks carried across chunks match those of whole series.
+    cols = ["model", "symbol", "strategy_id", "seq", "portfolio_value", "peak"]
+    a = whole_bt.equity().select(*cols).toPandas().sort_values(cols[:4]).reset_index(drop=True)
+    b = chunked_bt.equity().select(*cols).toPandas().sort_values(cols[:4]).reset_index(drop=True)
     assert len(a) == len(b) > 0
-    for col in ["seq", "portfolio_value", "peak", "drawdown"]:
+    for col in ["seq", "portfolio_value", "peak"]:
         np.testing.assert_allclose(b[col], a[col], rtol=1e-9, atol=1e-9, err_msg=col)
 
 
@@ -234,7 +234,7 @@ def test_chunked_intraday_series(spark):
     ]
     whole = T.Backtest(df, strats).trades().toPandas()
     chunked_bt = T.Backtest(df, strats, chunk_rows=5)
-    span = chunked_bt.span(chunked_bt.rows.withColumn("ts_us", F.unix_micros("ts")))
+    span = chunked_bt.span()
     assert span > 8
     chunked = chunked_bt.trades().toPandas()
     keys = ["strategy_id", "trade_no"]
