@@ -145,6 +145,9 @@ def test_bank_accounts_and_context(make):
     texts = ["Your IBAN: DE89 3704 0044 0532 0130 00.", "GB82WEST12345698765432", "DE88 3704 0044 0532 0130 00", "my phone +1 555 010 9999", "see +1 555 010 9999"]
     found = {r.text: [(pii.KINDS[s.kind].name, round(s.score, 2)) for s in r.personal_data] for r in pii.find_personal_data(make(texts)).collect()}
     assert ("iban", 1.0) in found[texts[0]] and ("iban", 0.7) in found[texts[1]] and all(k != "iban" for k, _ in found[texts[2]])
+    followed = "ES91 2100 0418 4502 0005 1332"
+    spans = [r.personal_data for r in pii.find_personal_data(make([followed + " BIC", followed + " 2024"])).collect()]
+    assert all((0, 4, len(followed)) in [(s.start, s.kind, s.end) for s in row] for row in spans)
     assert found[texts[3]] == [("phone", 0.8)] and found[texts[4]] == [("phone", 0.5)]
 
 
