@@ -12,13 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions import div
+from barlytics.operators.ranks import running_totals
 
 # Edges of the five probability bins, from 0.5 to 1.0, each closed below and open above.
 CONFIDENCE_BIN_EDGES = [0.5, 0.6, 0.7, 0.8, 0.9, 1.0]
 
-# Number of fixed-width score buckets used to split the exact AUC prefix sum.
-AUC_BUCKETS = 4096
-
 
 def _zero_div(num: Column, den: Column) -> Column:
     return F.coalesce(div(num, den), F.lit(0.0))
@@ -125,32 +123,20 @@ def _score_bucket(score: Column, buckets: int) -> Column:
     return F.least(F.greatest(F.floor(score * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
-def roc_auc(scores: DataFrame, by: list[str], score: str = "p_up", buckets: int = AUC_BUCKETS) -> DataFrame:
+def roc_auc(scores: DataFrame, by: list[str], score: str = "p_up") -> DataFrame:
     """Exact area under the ROC curve per group, ties counting half; NULL with one class.
 
-    AUC is the share of (positive, negative) pairs ranked correctly. Rows are
-    first counted per distinct score, which collapses repeated scores. The
-    number of negatives below each score is a prefix sum; it is split into a
-    sum over fixed score buckets (a table of at most ``buckets`` rows per
-    group) and a running sum inside each (group, bucket), so no single task
-    orders a whole group.
+    AUC is the share of (positive, negative) pairs ranked correctly. Rows are counted per distinct score, and running
+    totals of the negatives tell how many lie below each score, also where most scores of a large group are close together.
     """
-    s = F.col(score)
     per_score = scores.groupBy(*by, score).agg(
         F.count_if(F.col("target") == 1).alias("pos"), F.count_if(F.col("target") == 0).alias("neg")
-    ).withColumn("_b", _score_bucket(s, buckets))
-    per_bucket = per_score.groupBy(*by, "_b").agg(F.sum("neg").alias("_bneg"), F.sum("pos").alias("_bpos"))
-    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*by, "_b", F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_neg_before"))
-    within = Window.partitionBy(*by, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.join(offsets, [*by, "_b"]).withColumn(
-        "_neg_below", F.col("_neg_before") + F.coalesce(F.sum("neg").over(within), F.lit(0))
     )
-    wins = F.col("pos") * (F.col("_neg_below") + 0.5 * F.col("neg"))
+    ranked = running_totals(per_score, by, [score], ["neg"])
     g = ranked.groupBy(*by).agg(
         F.sum("pos").cast("long").alias("positives"),
         F.sum("neg").cast("long").alias("negatives"),
-        F.sum(wins).alias("_wins"),
+        F.sum(F.col("pos") * (F.col("neg_upto") - 0.5 * F.col("neg"))).alias("_wins"),
     )
     pairs = F.col("positives").cast("double") * F.col("negatives")
     return g.select(*by, "positives", "negatives", F.when(pairs > 0, F.col("_wins") / pairs).alias("roc_auc"))

@@ -1,4 +1,4 @@
-"""Exact quantiles by range narrowing against Spark's percentile and numpy."""
+"""Running totals, and exact quantiles from them, against pandas, numpy and Spark's percentile."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlytics.operators.quantiles import exact_quantiles
+from barlytics.operators.ranks import running_totals
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
 NAMES = ["p0", "p25", "p50", "p75", "p90", "p100"]
@@ -29,9 +30,38 @@ def values(spark):
     return spark.createDataFrame(rows, "g string, v double")
 
 
-@pytest.mark.parametrize("fanout,small", [(4, 8), (16, 100), (1024, 1 << 20)])
-def test_matches_percentile(values, fanout, small):
-    got = exact_quantiles(values, ["g"], "v", PROBS, NAMES, fanout=fanout, small=small).toPandas().set_index("g")
+@pytest.fixture(params=[1, 3, 40])
+def ranges(spark, request):
+    """Cuts sorted tables into this many ranges, however small they are."""
+    settings = {"spark.sql.shuffle.partitions": str(request.param), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield request.param
+    for k, v in old.items():
+        spark.conf.set(k, v)
+
+
+def test_running_totals_match_a_plain_sum(spark, ranges):
+    rng = np.random.default_rng(3)
+    order = rng.permutation(900)
+    rows = [(None if i % 3 == 0 else "ab"[i % 2], float(k), int(rng.integers(-5, 9))) for i, k in enumerate(order)]
+    rows.append(("a", float("nan"), 2))
+    got = running_totals(spark.createDataFrame(rows, "g string, k double, n long"), ["g"], ["k"], ["n"]).collect()
+    assert len(got) == len(rows)
+    for g in (None, "a", "b"):
+        mine = sorted((r for r in got if r.g == g), key=lambda r: (np.isnan(r.k), r.k))
+        assert [r.n_upto for r in mine] == list(np.cumsum([r.n for r in mine]))
+        assert {r.n_all for r in mine} == {sum(r.n for r in mine)}
+
+
+def test_empty_table(spark):
+    empty = spark.createDataFrame([], "g string, v double")
+    assert exact_quantiles(empty, ["g"], "v", PROBS, NAMES).count() == 0
+
+
+def test_matches_percentile(values, ranges):
+    got = exact_quantiles(values, ["g"], "v", PROBS, NAMES).toPandas().set_index("g")
     want = (
         values.groupBy("g")
         .agg(F.percentile("v", PROBS).alias("q"))
@@ -45,25 +75,28 @@ def test_matches_percentile(values, fanout, small):
     np.testing.assert_allclose(got.to_numpy(dtype=float), want.to_numpy(dtype=float), rtol=1e-12, atol=1e-12)
 
 
-def test_matches_numpy_linear(values):
+def test_matches_numpy_linear(values, ranges):
     # pandas reads both null and NaN as NaN, so the NaN group is left to the percentile test.
     numbers = values.filter("g != 'with_nan'")
     pdf = numbers.toPandas()
-    got = exact_quantiles(numbers, ["g"], "v", PROBS, NAMES, fanout=4, small=8).toPandas().set_index("g")
+    got = exact_quantiles(numbers, ["g"], "v", PROBS, NAMES).toPandas().set_index("g")
     for g, part in pdf.dropna().groupby("g"):
         expected = np.quantile(part.v.to_numpy(), PROBS, method="linear")
         np.testing.assert_allclose(got.loc[g, NAMES].to_numpy(dtype=float), expected, rtol=1e-12, atol=1e-12)
 
 
-def test_distribution_paths_agree(spark, sf001):
-    """Quartiles of the fallback groups agree between the percentile and narrowing paths."""
+def test_distribution_matches_percentile(spark, sf001, ranges):
     from barlytics.operators.analogs import distribution
     from barlytics.plans.signals import scored_signals
 
     labelled = scored_signals(spark, sf001).filter("target IS NOT NULL")
     by = ["model", "symbol", "target"]
-    a = distribution(labelled, by).toPandas().sort_values(by).reset_index(drop=True)
-    b = distribution(labelled, by, small=40).toPandas().sort_values(by).reset_index(drop=True)
-    assert len(a) == len(b) > 0 and (a.rows > 40).any()
+    got = distribution(labelled, by).toPandas().sort_values(by).reset_index(drop=True)
+    v = F.col("price_change_pct")
+    want = labelled.groupBy(*by).agg(
+        F.count(v).alias("rows"), F.avg(v).alias("mean_change"), F.stddev_samp(v).alias("std_change"),
+        F.percentile(v, 0.5).alias("median_change"), F.percentile(v, 0.25).alias("q25_change"), F.percentile(v, 0.75).alias("q75_change"),
+    ).toPandas().sort_values(by).reset_index(drop=True)
+    assert len(got) == len(want) > 0 and (want.rows > 40).any()
     for col in ["rows", "mean_change", "std_change", "median_change", "q25_change", "q75_change"]:
-        np.testing.assert_allclose(b[col], a[col], rtol=1e-12, atol=1e-12, err_msg=col)
+        np.testing.assert_allclose(got[col], want[col], rtol=1e-12, atol=1e-12, err_msg=col)

@@ -92,17 +92,15 @@ def test_analog_worked_example(spark):
     assert r.q25_change == pytest.approx(1.75) and r.q75_change == pytest.approx(5.5)
 
 
-@pytest.mark.parametrize("max_window_values", [an.MAX_WINDOW_VALUES, 0])
-def test_analog_band_edges_are_exact(spark, max_window_values):
+def test_analog_band_edges_are_exact(spark):
     # Made-up confidences on a 0.001 grid, many exactly 0.1 apart in decimal.
-    # With a limit of 0 the totals come from the global-sort path.
     import numpy as np
 
     rng = np.random.default_rng(7)
     conf = np.round(rng.uniform(0.5, 1.0, 400), 3)
     rows = [("m", "X", 1, float(c), float(v)) for c, v in zip(conf, rng.normal(0, 3, 400))]
     df = spark.createDataFrame(rows, "model string, symbol string, prediction int, confidence double, price_change_pct double")
-    got = an.analog_totals(df, ["model", "symbol", "prediction"], max_window_values=max_window_values)
+    got = an.analog_totals(df, ["model", "symbol", "prediction"])
     got = got.toPandas().set_index("confidence")
     for c in np.unique(conf):
         member = np.abs(conf - c) <= 0.10
@@ -161,15 +159,28 @@ def test_change_quartiles_approx_ranks(spark, sf001):
             assert np.min(np.abs(ranks - p * (r.rows - 1))) <= slack
 
 
-def test_analog_paths_agree_on_signals(spark, sf001):
-    """The single-sort window path and the global-sort path give the same totals."""
+def test_analog_totals_match_a_search_of_all_rows(spark, sf001):
     import numpy as np
 
     labelled = S.scored_signals(spark, sf001).filter("target IS NOT NULL")
     group = ["model", "symbol", "prediction"]
-    a = an.analog_totals(labelled, group).toPandas().sort_values([*group, "confidence"]).reset_index(drop=True)
-    b = an.analog_totals(labelled, group, max_window_values=0).toPandas()
-    b = b.sort_values([*group, "confidence"]).reset_index(drop=True)
-    assert len(a) == len(b) > 0
-    assert (a.analogs.to_numpy() == b.analogs.to_numpy()).all()
-    np.testing.assert_allclose(b.analog_sum, a.analog_sum, rtol=1e-9, atol=1e-9)
+    got = an.analog_totals(labelled, group).toPandas()
+    pools = dict(list(labelled.toPandas().groupby(group)))
+    assert len(got) > 0
+    for key, part in got.groupby(group):
+        pool = pools[key]
+        near = np.abs(pool.confidence.to_numpy()[None, :] - part.confidence.to_numpy()[:, None]) <= an.BAND
+        assert (near.sum(axis=1) == part.analogs.to_numpy()).all()
+        np.testing.assert_allclose(part.analog_sum, near @ pool.price_change_pct.to_numpy(), rtol=1e-9, atol=1e-9)
+
+
+def test_roc_auc_of_crowded_scores(spark):
+    # Made-up scores of which nearly all lie within a millionth of 0.5.
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    target = rng.integers(0, 2, 3000)
+    p = 0.5 + 1e-6 * np.round(rng.normal(0.3 * target, 1), 2)
+    df = spark.createDataFrame([("m", float(x), int(t)) for x, t in zip(p, target)], "model string, p_up double, target int")
+    up, down = p[target == 1][:, None], p[target == 0][None, :]
+    assert mt.roc_auc(df, ["model"]).first().roc_auc == pytest.approx(((up > down) + 0.5 * (up == down)).mean(), rel=1e-12)
