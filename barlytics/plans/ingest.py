@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.functions import utc_day, utc_hour
+from barlytics.operators.reconciliation import TOLERANCE_PCT, reconcile
 from barlytics.sources import bars as B
 from barlytics.sources import signals as S
 from barlytics.sources import sinks
@@ -100,6 +101,20 @@ def tick_bars_daily(spark: SparkSession, root: str) -> DataFrame:
     return roll_up_ticks(clean_tick_table(spark, root), utc_day)
 
 
+def bar_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each daily bar with the period in which it was current.
+
+    Writes the table ``bar_history`` to ``out_dir``, by default a new folder on the session's shared storage.
+    ``sources.bars.bars_known_at`` gives the bars of any past moment from it.
+    """
+    return sinks.write_new(spark, B.bar_versions(raw_bars(spark, root)), "bar_history", out_dir)
+
+
+def reconcile_bars_with_ticks(spark: SparkSession, root: str, tolerance: float = TOLERANCE_PCT) -> DataFrame:
+    """Wrong bars, absent bars and stray prints: each daily bar against the prints of its day."""
+    return reconcile(clean_bar_table(spark, root, ["high", "low"]), clean_tick_table(spark, root), tolerance)
+
+
 def write_clean_bars(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Upsert the clean bars into the table at ``path``, partitioned by bar month.
 

@@ -10,7 +10,15 @@ false from Parquet column statistics even where NaN values occur.
 def nan(x: str) -> str:
     return f"(CAST({x} AS VARCHAR) = 'nan')"
 
-# Latest valid delivery per (symbol, ts), symbols trimmed and upper-cased.
+# Valid deliveries, symbols trimmed and upper-cased.
+VALID_BARS_SQL = f"""
+SELECT * FROM (SELECT upper(trim(symbol)) AS symbol, ts, open, high, low, close, volume, dividends, stock_splits, ingested_at FROM bars) b
+WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+  AND NOT {nan('open')} AND NOT {nan('high')} AND NOT {nan('low')} AND NOT {nan('close')} AND NOT {nan('volume')}
+  AND low > 0 AND low <= least(open, close) AND high >= greatest(open, close) AND volume >= 0
+"""
+
+# Latest valid delivery per (symbol, ts).
 CLEAN_BARS_CTE = f"""
 clean_bars AS (
   SELECT symbol, ts, open, high, low, close, volume, dividends, stock_splits, ingested_at
@@ -18,11 +26,7 @@ clean_bars AS (
     SELECT *, row_number() OVER (
       PARTITION BY symbol, ts
       ORDER BY ingested_at DESC, close DESC, high DESC, low DESC, open DESC, volume DESC) AS rn
-    FROM (SELECT upper(trim(symbol)) AS symbol, ts, open, high, low, close, volume, dividends, stock_splits,
-                 ingested_at FROM bars) b
-    WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
-      AND NOT {nan('open')} AND NOT {nan('high')} AND NOT {nan('low')} AND NOT {nan('close')} AND NOT {nan('volume')}
-      AND low > 0 AND low <= least(open, close) AND high >= greatest(open, close) AND volume >= 0
+    FROM ({VALID_BARS_SQL}) d
   ) v
   WHERE rn = 1
 )"""
@@ -106,3 +110,35 @@ checked AS (
 )
 SELECT * FROM checked WHERE reason IS NOT NULL
 """
+
+BAR_HISTORY_SQL = f"""
+WITH deliveries AS (
+  SELECT *, row(open, high, low, close, volume, dividends, stock_splits) AS bar FROM ({VALID_BARS_SQL}) d
+  QUALIFY row_number() OVER (PARTITION BY symbol, ts, ingested_at ORDER BY close DESC, high DESC, low DESC, open DESC, volume DESC) = 1
+), changes AS (
+  SELECT * FROM deliveries WINDOW w AS (PARTITION BY symbol, ts ORDER BY ingested_at)
+  QUALIFY row_number() OVER w = 1 OR bar IS DISTINCT FROM lag(bar) OVER w
+)
+SELECT symbol, ts, row_number() OVER w AS version, ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to,
+  open, high, low, close, volume, dividends, stock_splits
+FROM changes WINDOW w AS (PARTITION BY symbol, ts ORDER BY ingested_at)
+"""
+
+RECONCILE_BARS_WITH_TICKS_SQL = f"""
+WITH {CLEAN_BARS_CTE}, {CLEAN_TICKS_CTE},
+span AS (SELECT min(CAST(ts AS DATE)) AS first, max(CAST(ts AS DATE)) AS last FROM clean_ticks),
+days AS (
+  SELECT symbol, CAST(ts AS DATE) AS date, arg_max(low, ts) AS low, arg_max(high, ts) AS high
+  FROM clean_bars, span WHERE CAST(ts AS DATE) BETWEEN first AND last GROUP BY ALL
+), compared AS (
+  SELECT symbol, date, p.price, d.high,
+    CASE WHEN p.price IS NULL OR d.high IS NULL THEN NULL WHEN p.price > d.high THEN 100 * (p.price - d.high) / d.high
+         WHEN p.price < d.low THEN 100 * (d.low - p.price) / d.low ELSE 0 END AS outside
+  FROM days d FULL JOIN (SELECT symbol, CAST(ts AS DATE) AS date, price FROM clean_ticks) p USING (symbol, date)
+)
+SELECT symbol, date, count(price) AS prints,
+  CASE WHEN max(high) IS NOT NULL THEN count(*) FILTER (outside > 0.1) END AS stray_prints, max(outside) AS max_deviation_pct,
+  CASE WHEN max(high) IS NULL THEN 'no_bar' WHEN count(price) = 0 THEN 'no_prints'
+       WHEN count(*) FILTER (outside > 0.1) > 0 THEN 'stray' ELSE 'consistent' END AS status
+FROM compared GROUP BY symbol, date
+"""

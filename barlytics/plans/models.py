@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
@@ -178,17 +179,16 @@ def gradient_boosting_deep(spark: SparkSession, root: str) -> DataFrame:
     return _holdout_scores(spark, root, "gradient_boosting_deep")
 
 
+def fit_all(train: DataFrame, names: list[str]) -> dict[str, tuple[Model, list]]:
+    """Fit the candidates side by side: small tables fill one task a fit, and boosting is a long row of short jobs."""
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return dict(zip(names, pool.map(lambda name: fit(train, CANDIDATES[name]), names)))
+
+
 def compare(train: DataFrame, test: DataFrame, names: list[str]):
     """Fit every candidate; return metrics, the union of scores and the fitted models."""
-    models, scores = {}, []
-    for name in names:
-        model, sc, stats = fit_and_score(train, test, CANDIDATES[name])
-        models[name] = (model, stats)
-        scores.append(sc)
-    allscores = scores[0]
-    for sc in scores[1:]:
-        allscores = allscores.unionByName(sc)
-    allscores = keep(allscores)
+    models = fit_all(train, names)
+    allscores = keep(reduce(DataFrame.unionByName, [score_rows(*models[name], name, test) for name in names]))
     metrics = mt.classification_metrics(allscores, ["model"]).join(mt.roc_auc(allscores, ["model"]), "model")
     order = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(CANDIDATES[n].order))])
     metrics = metrics.withColumn("model_order", order[F.col("model")])
@@ -246,13 +246,8 @@ def importances(spark: SparkSession, model, name: str, k: int = 15) -> DataFrame
 def top_features(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
     """The fifteen most important features of each fitted tree model."""
     train, test = holdout(spark, root)
-    out = None
-    for name in names or DEFAULT_CANDIDATES:
-        if not CANDIDATES[name].has_importances:
-            continue
-        part = importances(spark, fit(train, CANDIDATES[name])[0], name)
-        out = part if out is None else out.unionByName(part)
-    return out
+    models = fit_all(train, [name for name in names or DEFAULT_CANDIDATES if CANDIDATES[name].has_importances])
+    return reduce(DataFrame.unionByName, [importances(spark, model, name) for name, (model, _) in models.items()])
 
 
 WALK_FORWARD_SCHEMA = "model string, symbol string, ts timestamp, fold int, p_up double, prediction int, confidence double, target int"

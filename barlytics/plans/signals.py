@@ -17,6 +17,7 @@ from barlytics.operators import metrics as mt
 from barlytics.operators.windows import forward_labels
 from barlytics.plans.features import HORIZON, indicator_table
 from barlytics.plans.ingest import clean_bar_table, clean_signal_table
+from barlytics.session import keep
 from barlytics.sources.bars import OHLCV
 
 # Tie order for choosing a model: first in this list, then other names ascending.
@@ -134,6 +135,7 @@ def latest_signal(spark: SparkSession, root: str) -> DataFrame:
 def leaderboard(labelled: DataFrame, by: list[str]) -> DataFrame:
     """Classification metrics and exact AUC per ``by`` + model, ranked within ``by`` by AUC."""
     keys = ["model", *by]
+    labelled = keep(labelled)
     m = mt.classification_metrics(labelled, keys).join(mt.roc_auc(labelled, keys).drop("positives", "negatives"), keys)
     order = Window.partitionBy(*by).orderBy(F.col("roc_auc").desc_nulls_last(), F.col("model"))
     return m.withColumn("rank", F.row_number().over(order))

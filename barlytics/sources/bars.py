@@ -8,7 +8,9 @@ delivery is listed in the quarantine with the first rule it breaks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions import minus_years, missing, normalize_symbol
@@ -52,17 +54,46 @@ def clean_bars(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     (symbol, ts).
     """
     keep = [c for c in CLEAN_BAR_COLUMNS[2:] if columns is None or c in columns]
+    return _latest_valid(raw, ["symbol", "ts"], keep)
+
+
+def _latest_valid(raw: DataFrame, key: list[str], keep: list[str]) -> DataFrame:
+    """The latest valid delivery per ``key``, with its columns ``keep``."""
     valid = _normalized(raw).filter(bar_violation().isNull())
     payload = F.struct(*[F.col(c) for c in keep])
     # Ties on ingested_at are exact repeats; the extra fields make the choice deterministic.
     rank = F.struct("ingested_at", "close", "high", "low", "open", "volume")
-    return (
-        valid.groupBy("symbol", "ts")
-        .agg(F.max_by(payload, rank).alias("b"))
-        .select("symbol", "ts", *[F.col(f"b.{c}").alias(c) for c in keep])
+    return valid.groupBy(*key).agg(F.max_by(payload, rank).alias("b")).select(*key, *[F.col(f"b.{c}").alias(c) for c in keep])
+
+
+def bar_versions(raw: DataFrame) -> DataFrame:
+    """Every version of each bar, from the delivery that brought it (``valid_from``) to the next one's (``valid_to``).
+
+    A valid delivery opens a version if any of its values differs from the one before; NULL equals NULL and NaN equals NaN.
+    The current version has no ``valid_to``.
+    """
+    values = [c for c in CLEAN_BAR_COLUMNS[2:] if c != "ingested_at"]
+    deliveries = _latest_valid(raw, ["symbol", "ts", "ingested_at"], values)
+    in_order = Window.partitionBy("symbol", "ts").orderBy("ingested_at")
+    bar = F.struct(*values)
+    changes = deliveries.withColumn("_before", F.lag(bar).over(in_order)).where(~bar.eqNullSafe(F.col("_before")))
+    return changes.select(
+        "symbol",
+        "ts",
+        F.row_number().over(in_order).alias("version"),
+        F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(in_order).alias("valid_to"),
+        *values,
     )
 
 
+def bars_known_at(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The bars as they stood at ``moment``, to rerun a forecast or backtest on what was known then."""
+    at = F.lit(moment)
+    current = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return versions.where(current).drop("version", "valid_from", "valid_to")
+
+
 def quarantine_bars(raw: DataFrame) -> DataFrame:
     """Every distinct invalid delivery with the first rule it breaks."""
     return (
