@@ -31,6 +31,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlytics.operators import drift
 from barlytics.operators import metrics as mt
 from barlytics.operators import splits as sp
 from barlytics.plans.features import FULL_FEATURES, feature_table
@@ -320,6 +321,11 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and feature, how far the newest fifth of bar times has moved from the rows that models are trained on."""
+    return drift.feature_drift(sp.holdout_split(keep(clean_rows(spark, root))), FEATURES, ["symbol"])
+
+
 def walk_forward_folds(spark: SparkSession, root: str) -> DataFrame:
     """Decision rows of the expanding-window test with fold and training range."""
     return sp.walk_forward_folds(clean_rows(spark, root)).select(
