@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pandas as pd
@@ -129,3 +130,18 @@ def test_constant_price_and_zero_volume(spark):
     assert t.volume_ratio[:10].isna().all()
     b = ft.feature_table(df, "basic").toPandas()
     assert b.rsi.isna().all()
+
+
+@pytest.mark.parametrize("profile", ["full", "basic"])
+def test_rolling_columns_equal_windows_without_adding_up_each_frame(spark, odd, profile):
+    bars = clean_bar_table(spark, odd)
+    table = ft.feature_table(bars, profile)
+    assert not re.search(r"RowFrame, -\d+, currentrow", table._jdf.queryExecution().optimizedPlan().toString())
+    df, s = number_rows(bars.select(*ft.OHLCV), ["symbol"]), win.Series(part=["symbol"])
+    full = [win.cci, win.stochastic, win.williams_r, win.bollinger, win.keltner, win.cmf, win.vwap]
+    basic = [win.true_range, win.atr_basic, win.rsi_basic, win.bollinger_basic]
+    for indicator in [win.bar_returns, win.sma, win.price_to_sma, win.volatility, win.momentum, win.forward_labels, win.volume_ratio, *(full if profile == "full" else basic)]:
+        df = indicator(df, s)
+    shared = ["symbol", "ts", *[c for c in table.columns if c in df.columns and c not in ft.BAR and c not in ("symbol", "ts")]]
+    assert len(shared) > 30
+    assert_frames_match(table.select(*shared).toPandas(), df.select(*shared).toPandas(), ["symbol", "ts"], rtol=1e-12, atol=1e-12)
