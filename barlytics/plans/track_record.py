@@ -37,12 +37,18 @@ def portfolio(equity: DataFrame) -> DataFrame:
     An account counts with its latest value, or its initial capital before the first. So only the days on which an
     account has a row are read: their changes of value are added up by date, and then over time.
     """
-    account, whole = ["model", "symbol", "strategy_id"], ["model", "strategy_id"]
+    account = ["model", "symbol", "strategy_id"]
     days = equity.groupBy(*account, utc_date("ts").alias("date")).agg(
         F.max_by("portfolio_value", "ts").alias("value"), F.first("initial_capital").alias("initial_capital")
     )
     before = F.lag("value").over(Window.partitionBy(*account).orderBy("date"))
     days = days.withColumn("change", F.col("value") - F.coalesce(before, F.col("initial_capital"))).withColumn("opened", before.isNull())
+    return portfolio_of_changes(days)
+
+
+def portfolio_of_changes(days: DataFrame) -> DataFrame:
+    """As :func:`portfolio`, from the changes of each account's value and whether a row is the account's first (``opened``)."""
+    whole = ["model", "strategy_id"]
     dates = days.groupBy(*whole, "date").agg(
         F.sum("change").alias("change"), F.sum(F.when(F.col("opened"), F.col("initial_capital"))).alias("capital"), F.count_if("opened").alias("opened")
     )
@@ -61,6 +67,10 @@ def portfolio(equity: DataFrame) -> DataFrame:
 
 
 def portfolio_equity(spark: SparkSession, root: str) -> DataFrame:
-    """The backtest accounts of all symbols as one portfolio, per model and strategy."""
+    """The backtest accounts of all symbols as one portfolio, per model and strategy.
+
+    The walk of an account gives its changes of value, so they are added up by date before any row moves to another task.
+    """
     labelled = S.scored_signals(spark, root).where("target is not null")
-    return portfolio(T.Backtest(labelled, T.strategies(strategy_grid(spark, root))).equity())
+    equity = T.Backtest(labelled, T.strategies(strategy_grid(spark, root))).equity()
+    return portfolio_of_changes(equity.withColumns({"date": utc_date("ts"), "opened": F.col("seq") == 0}))

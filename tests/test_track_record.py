@@ -59,3 +59,18 @@ def test_portfolio_adds_accounts_with_different_calendars(spark):
         peak = max(peak, value)
         assert (row.date, row.symbols) == (at(day).date(), 3)
         np.testing.assert_allclose([row.portfolio_value, row.total_return, row.drawdown], [value, 100 * (value / 300 - 1), 100 * (value - peak) / peak], atol=1e-9)
+
+
+def test_portfolio_moves_one_row_per_date_and_matches_the_accounts(spark):
+    root = data_dir("sf0.001")
+    got = R.portfolio_equity(spark, root)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by" not in plan.split("MapCoGroupsInPandas")[0] and "lag(" not in plan.split("MapCoGroupsInPandas")[0]
+    labelled = R.S.scored_signals(spark, root).where("target is not null")
+    key = ["model", "strategy_id", "date"]
+    # Chunks of few rows, so that accounts cross them.
+    want = portfolio(R.T.Backtest(labelled, R.T.strategies(R.strategy_grid(spark, root)), chunk_rows=40).equity()).toPandas().sort_values(key, ignore_index=True)
+    got = got.toPandas().sort_values(key, ignore_index=True)
+    assert got[[*key, "symbols"]].equals(want[[*key, "symbols"]])
+    for c in ["portfolio_value", "total_return", "drawdown"]:
+        np.testing.assert_allclose(got[c], want[c], rtol=1e-9, atol=1e-9)
