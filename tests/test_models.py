@@ -75,3 +75,13 @@ def test_walk_forward_scores_every_decision_row_once(spark):
     merged = scores.merge(folds[["symbol", "ts", "fold"]], on=["symbol", "ts"], suffixes=("", "_f"))
     assert len(merged) == len(folds) and (merged.fold == merged.fold_f).all()
     assert ((scores.p_up >= 0) & (scores.p_up <= 1)).all()
+
+
+def test_walk_forward_runs_no_more_fits_than_fill_the_cores():
+    assert [M.parallel_fits(rows, 12) for rows in (0, 50_000, 500_000, 10**8)] == [12, 12, 2, 1]
+
+
+@pytest.mark.parametrize("job", [M.holdout_split, M.walk_forward_folds])
+def test_splits_keep_no_features(spark, sf001, job):
+    kept = job(spark, sf001)._jdf.queryExecution().withCachedData().toString()
+    assert "InMemoryRelation [symbol" in kept and "sma_200" not in kept.split("InMemoryRelation")[1].split("]")[0]
