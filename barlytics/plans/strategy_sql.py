@@ -165,7 +165,7 @@ STRATEGY_SUMMARY_SQL = f"WITH RECURSIVE {SUMMARY_CTE} SELECT * FROM summary"
 
 BEST_STRATEGY_SQL = f"""
 WITH RECURSIVE {SUMMARY_CTE},
-ranked AS (SELECT *, row_number() OVER (PARTITION BY model, symbol ORDER BY total_return DESC, strategy_id) AS r,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY model, symbol ORDER BY round(total_return, 9) DESC, strategy_id) AS r,
              count(*) OVER (PARTITION BY model, symbol) AS strategies
            FROM summary)
 SELECT model, symbol, strategy_id, total_return, alpha, total_trades, max_drawdown, strategies FROM ranked WHERE r = 1

@@ -140,7 +140,7 @@ def test_rolling_columns_equal_windows_without_adding_up_each_frame(spark, odd,
     df, s = number_rows(bars.select(*ft.OHLCV), ["symbol"]), win.Series(part=["symbol"])
     full = [win.cci, win.stochastic, win.williams_r, win.bollinger, win.keltner, win.cmf, win.vwap]
     basic = [win.true_range, win.atr_basic, win.rsi_basic, win.bollinger_basic]
-    for indicator in [win.bar_returns, win.sma, win.price_to_sma, win.volatility, win.momentum, win.forward_labels, win.volume_ratio, *(full if profile == "full" else basic)]:
+    for indicator in [win.bar_returns, win.sma, win.price_to_sma, win.volatility, win.momentum, win.rate_of_change, win.forward_labels, win.volume_ratio, *(full if profile == "full" else basic)]:
         df = indicator(df, s)
     shared = ["symbol", "ts", *[c for c in table.columns if c in df.columns and c not in ft.BAR and c not in ("symbol", "ts")]]
     assert len(shared) > 30
