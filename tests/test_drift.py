@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from barlytics.operators import drift
 from barlytics.operators.drift import feature_drift
 from barlytics.plans import models as M
 
@@ -18,6 +19,16 @@ def test_known_distances(spark):
     assert got == {("A", "moved"): (4, 2, 2.5, 3.5, 0.5), ("A", "constant"): (4, 2, 7.0, 7.0, 0.0), ("A", "apart"): (3, 2, 2.0, 8.5, 1.0)}
 
 
+def test_only_repeating_values_move_to_be_counted(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("'A' AS symbol", "if(id < 800, 'train', 'test') AS split", "id / 7 AS price", "id % 2 AS flag").persist()
+    ranked, counted = drift.running_totals, []
+    monkeypatch.setattr(drift, "running_totals", lambda counts, *args, **more: counted.append(counts) or ranked(counts, *args, **more))
+    for features, exchanges in ((["price"], 0), (["flag"], 1), (["price", "flag"], 1)):
+        got = {r.feature: r.distance for r in feature_drift(rows, features, ["symbol"]).collect()}
+        assert got == {f: {"price": 1.0, "flag": 0.0}[f] for f in features}
+        assert counted[-1]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == exchanges
+
+
 def test_job_matches_a_search_of_all_values(spark, sf001):
     rows = M.sp.holdout_split(M.clean_rows(spark, sf001)).select("symbol", "split", *M.FEATURES).toPandas()
     parts = {key: part for key, part in rows.groupby(["symbol", "split"])}
