@@ -81,6 +81,10 @@ def test_walk_forward_runs_no_more_fits_than_fill_the_cores():
     assert [M.parallel_fits(rows, 12) for rows in (0, 50_000, 500_000, 10**8)] == [12, 12, 2, 1]
 
 
+def test_a_fit_on_many_rows_has_no_more_tasks_than_keep_the_cores_busy():
+    assert [M.fit_tasks(rows, 12) for rows in (0, 50_000, 500_000, 10**8)] == [1, 1, 10, 24]
+
+
 @pytest.mark.parametrize("job", [M.holdout_split, M.walk_forward_folds])
 def test_splits_keep_no_features(spark, sf001, job):
     kept = job(spark, sf001)._jdf.queryExecution().withCachedData().toString()
