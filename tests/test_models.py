@@ -85,6 +85,16 @@ def test_a_fit_on_many_rows_has_no_more_tasks_than_keep_the_cores_busy():
     assert [M.fit_tasks(rows, 12) for rows in (0, 50_000, 500_000, 10**8)] == [1, 1, 10, 24]
 
 
+def test_candidates_share_one_copy_of_the_scaled_rows(spark, monkeypatch):
+    learned, stats = [], sp.scaling_stats
+    monkeypatch.setattr(sp, "scaling_stats", lambda *a: learned.append(a) or stats(*a))
+    df = sp.holdout_split(synthetic(spark, 300, True, 7))
+    names = ["logistic_regression", "random_forest"]
+    metrics, scores, models, _ = M.compare(df.where("split = 'train'"), df.where("split = 'test'"), names)
+    assert len(learned) == 1 and list(models) == names
+    assert {r["model"]: r["count"] for r in scores.groupBy("model").count().collect()} == dict.fromkeys(names, 60)
+
+
 @pytest.mark.parametrize("job", [M.holdout_split, M.walk_forward_folds])
 def test_splits_keep_no_features(spark, sf001, job):
     kept = job(spark, sf001)._jdf.queryExecution().withCachedData().toString()
