@@ -2,7 +2,7 @@
 
 Rolling indicators are plain window queries over the clean bars; recursive
 indicators are recursive CTEs that step one row at a time per symbol, the
-literal definition the grouped pandas pass must agree with.
+literal definition the grouped pass must agree with.
 """
 
 from barlytics.plans.ingest_sql import CLEAN_BARS_CTE

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tests.conftest import assert_frames_match
 
 from barlytics.operators import recursive as rc
@@ -68,6 +69,24 @@ def test_recurrences_forget_their_start_across_chunks(spark):
     assert_frames_match(many, one, ["symbol", "ts"], rtol=1e-10, atol=1e-9)
 
 
+def test_feature_pass_builds_no_pandas_frames(spark, sf001):
+    plan = ft.feature_table(clean_bar_table(spark, sf001))._jdf.queryExecution().toString()
+    assert "FlatMapGroupsInArrow" in plan and "InPandas" not in plan
+
+
+def test_features_do_not_depend_on_the_session_zone(spark):
+    bars = bars_frame(spark, "X", random_walk(60, 4)).persist()
+    columns = [F.unix_micros("ts").alias("at"), "sma_50", "ema_7", "obv"]
+    zone, read = spark.conf.get("spark.sql.session.timeZone"), {}
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            read[name] = sorted(ft.feature_table(bars).select(*columns).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert read["UTC"] == read["America/New_York"] and sum(r.sma_50 is None for r in read["UTC"]) == 49
+
+
 def five_bars(spark):
     # Made-up five bars from Monday 2024-01-01 with open equal to close.
     close = [10, 12, 12, 9, 15]
