@@ -85,6 +85,15 @@ def test_a_fit_on_many_rows_has_no_more_tasks_than_keep_the_cores_busy():
     assert [M.fit_tasks(rows, 12) for rows in (0, 50_000, 500_000, 10**8)] == [1, 1, 10, 24]
 
 
+def test_folds_of_a_walk_forward_run_side_by_side_with_few_tasks_each(spark, monkeypatch):
+    assert [M.parallel_fits(rows, 12, M.ROWS_PER_FOLD_TASK) for rows in (0, 500_000, 10**8)] == [12, 6, 1]
+    assert [M.fit_tasks(rows, 12, M.ROWS_PER_FOLD_TASK) for rows in (0, 500_000, 10**8)] == [1, 2, 24]
+    asked, tasks = [], M.fit_tasks
+    monkeypatch.setattr(M, "fit_tasks", lambda *a: asked.append(a[2]) or tasks(*a))
+    M.walk_forward(synthetic(spark, 300, True, 9), "logistic_regression")
+    assert asked and set(asked) == {M.ROWS_PER_FOLD_TASK}
+
+
 def test_candidates_share_one_copy_of_the_scaled_rows(spark, monkeypatch):
     learned, stats = [], sp.scaling_stats
     monkeypatch.setattr(sp, "scaling_stats", lambda *a: learned.append(a) or stats(*a))
